@@ -1,6 +1,6 @@
 """Decoding of message-bus payloads into typed fields, with a reject reason.
 
-A payload is parsed once into Spark's ``VARIANT`` type (``try_parse_json``), which keeps the
+A payload is parsed into Spark's ``VARIANT`` type (``try_parse_json``), which keeps the
 JSON type of every value. That lets the decoder tell a JSON integer from a quoted number or a
 decimal, which a schema-driven ``from_json`` would silently coerce. Everything stays JVM-side.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_UTF8 = "not_utf8"
@@ -75,53 +75,67 @@ def _kind_ok(kind: Column, expected: str) -> Column:
     )
 
 
-def decode_payload(data: Column | str, fields: tuple[PayloadField, ...], allow_nan: bool = False) -> Column:
-    """Decode a binary JSON payload into ``struct<reason string, <fields>...>``.
+def decode_frame(df: DataFrame, data: str, fields: tuple[PayloadField, ...], allow_nan: bool = False) -> DataFrame:
+    """Add ``reason`` and one column per payload field to ``df``, decoding column ``data``.
 
     ``reason`` is null for an accepted payload; the field values are then the payload's own
     values, unchanged, with missing or null keys as null and extra keys ignored. For a rejected
     payload every field is null. ``allow_nan`` accepts a bare ``NaN`` token as a number.
+
+    The work is split into successive projections (text, parsed variant, kinds and values,
+    reason) so that the JSON text is parsed once per row: Spark keeps a costly expression that
+    is referenced several times in its own projection instead of inlining it everywhere.
     """
-    raw = F.col(data) if isinstance(data, str) else data
-    text = raw.cast("string")
-    parsed = F.try_parse_json(text)
+    text = F.col(data).cast("string")
+    staged = df.withColumns({"_text": text, "_v0": F.try_parse_json(text)})
     if allow_nan:
         # Only payloads that fail the strict parse are retried with NaN read as a number.
-        retried = F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "0"))
-        variant = F.coalesce(parsed, retried)
+        retried = F.try_parse_json(F.regexp_replace(F.col("_text"), _BARE_NAN, "0"))
+        staged = staged.withColumn("_v", F.coalesce(F.col("_v0"), retried))
     else:
-        variant = parsed
-    top_kind = F.schema_of_variant(variant)
+        staged = staged.withColumn("_v", F.col("_v0"))
+    v = F.col("_v")
+    parts = {"_top": F.schema_of_variant(v), "_utf8": F.is_valid_utf8(F.col("_text"))}
+    for f in fields:
+        parts[f"_k_{f.name}"] = F.schema_of_variant(F.variant_get(v, f"$.{f.name}", "variant"))
+        value = F.try_variant_get(v, f"$.{f.name}", f.spark_type)
+        if allow_nan and f.kind == "number":
+            # A retried payload carried a NaN somewhere; read its numbers with Spark's JSON
+            # reader, which accepts NaN, instead of the placeholder put in for parsing.
+            lenient = F.from_json(F.col("_text"), f"{f.name} double").getField(f.name)
+            value = F.when(F.col("_v0").isNull(), lenient).otherwise(value)
+        parts[f"_x_{f.name}"] = value
+    staged = staged.withColumns(parts)
     type_ok = None
     for f in fields:
-        ok = _kind_ok(_kind_of(variant, f.name), f.kind)
+        ok = _kind_ok(F.col(f"_k_{f.name}"), f.kind)
         type_ok = ok if type_ok is None else (type_ok & ok)
     reason = (
-        F.when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
-        .when(variant.isNull(), F.lit(NOT_JSON))
-        .when(~top_kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
+        F.when(~F.col("_utf8"), F.lit(NOT_UTF8))
+        .when(v.isNull(), F.lit(NOT_JSON))
+        .when(~F.col("_top").startswith("OBJECT"), F.lit(NOT_OBJECT))
         .when(~type_ok, F.lit(BAD_TYPE))
     )
-    values = []
-    for f in fields:
-        value = F.try_variant_get(variant, f"$.{f.name}", f.spark_type)
-        if allow_nan and f.kind == "number":
-            # A retried payload carried a NaN somewhere; read its numbers with Spark's JSON
-            # reader, which accepts NaN, instead of the placeholder put in for parsing.
-            lenient = F.from_json(text, f"{f.name} double").getField(f.name)
-            value = F.when(parsed.isNull(), lenient).otherwise(value)
-        values.append(F.when(reason.isNull(), value).alias(f.name))
-    return F.struct(reason.alias("reason"), *values)
+    staged = staged.withColumn("_reason", reason)
+    # The decoded values leave through a generator (a one-element inline). A later filter on
+    # them (reason is null, valid coordinates) cannot be pushed below a generator, so it never
+    # copies the parsing expressions into the scan; each row is parsed exactly once.
+    decoded = F.struct(
+        F.col("_reason").alias("reason"),
+        *[F.when(F.col("_reason").isNull(), F.col(f"_x_{f.name}")).alias(f.name) for f in fields],
+    )
+    passthrough = [c for c in df.columns]
+    return staged.select(*passthrough, F.inline(F.array(decoded)))
 
 
-def decode_status_payload(data: Column | str) -> Column:
+def decode_status_frame(df: DataFrame, data: str = "data") -> DataFrame:
     """Order-status message: order_id a JSON integer, courier_id, status and ts strings."""
-    return decode_payload(data, STATUS_FIELDS)
+    return decode_frame(df, data, STATUS_FIELDS)
 
 
-def decode_gps_payload(data: Column | str) -> Column:
+def decode_gps_frame(df: DataFrame, data: str = "data") -> DataFrame:
     """Courier position: courier_id and ts strings, lat and lon numbers (a bare NaN allowed)."""
-    return decode_payload(data, GPS_FIELDS, allow_nan=True)
+    return decode_frame(df, data, GPS_FIELDS, allow_nan=True)
 
 
 def payload_object_keys(data: Column | str) -> Column:

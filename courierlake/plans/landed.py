@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courierlake.functions.time import parse_event_ts
 from courierlake.functions.values import valid_coordinates
 from courierlake.plans import curation
-from courierlake.session import prepare
+from courierlake.session import ensure_parallelism, prepare
 from courierlake.sources import feeds, snapshots, tables
 
 
@@ -31,10 +31,10 @@ class Landed:
         return tables.read_raw(self.spark, self.root, tables.STOCK_DOCS)
 
     def status_bus(self) -> DataFrame:
-        return tables.read_raw(self.spark, self.root, tables.STATUS_FEED)
+        return ensure_parallelism(tables.read_raw(self.spark, self.root, tables.STATUS_FEED), "message_id")
 
     def gps_bus(self) -> DataFrame:
-        return tables.read_raw(self.spark, self.root, tables.GPS_FEED)
+        return ensure_parallelism(tables.read_raw(self.spark, self.root, tables.GPS_FEED), "message_id")
 
     # newest snapshots
     def latest_orders(self) -> tuple[snapshots.Snapshot, DataFrame]:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from courierlake.functions.payload import (
     GPS_FIELDS,
     STATUS_FIELDS,
-    decode_gps_payload,
-    decode_status_payload,
+    decode_gps_frame,
+    decode_status_frame,
 )
 
 BUS_COLUMNS = ("message_id", "publish_time", "delivery_attempt")
@@ -26,9 +26,9 @@ FEED_GPS = "gps"
 
 def _decoder(feed: str):
     if feed == FEED_STATUS:
-        return decode_status_payload, STATUS_COLUMNS
+        return decode_status_frame, STATUS_COLUMNS
     if feed == FEED_GPS:
-        return decode_gps_payload, GPS_COLUMNS
+        return decode_gps_frame, GPS_COLUMNS
     raise ValueError(f"unknown feed {feed!r}")
 
 
@@ -38,10 +38,8 @@ def decode_feed(bus: DataFrame, feed: str) -> DataFrame:
     ``reason`` is null for an accepted row. Works on batch and streaming DataFrames alike.
     """
     decode, names = _decoder(feed)
-    decoded = bus.withColumn("_p", decode("data"))
-    return decoded.select(
-        *BUS_COLUMNS, "data", F.col("_p.reason").alias("reason"), *[F.col(f"_p.{n}").alias(n) for n in names]
-    )
+    decoded = decode(bus.select(*BUS_COLUMNS, "data"), "data")
+    return decoded.select(*BUS_COLUMNS, "data", "reason", *names)
 
 
 def accepted_events(bus: DataFrame, feed: str, keep_bus_columns: bool = False) -> DataFrame:
