@@ -51,9 +51,11 @@ def valid_coordinates(lat: Column | str, lon: Column | str) -> Column:
 
 
 def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
-    """Great-circle distance in km on a sphere of radius 6371.0 km."""
+    """Great-circle distance in km on a sphere of radius 6371.0 km; null if any input is null."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # Clamp rounding noise above 1; unlike least(), this keeps a null input null.
+    clamped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))

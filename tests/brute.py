@@ -226,3 +226,43 @@ def curate_status(status_rows: list[dict], curated_orders: list[dict]) -> list[d
         for e in accepted(status_rows, "status")
         if e["order_id"] is not None and e["order_id"] in known
     ]
+
+
+def haversine(lat1, lon1, lat2, lon2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    dphi, dl = p2 - p1, math.radians(lon2) - math.radians(lon1)
+    a = math.sin(dphi / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+    return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, a)))
+
+
+def gps_messages(rows: list[dict]) -> list[dict]:
+    """Accepted GPS messages, one per message id (smallest attempt, earliest publish)."""
+    best = {}
+    for r in accepted(rows, "gps"):
+        key = (r["delivery_attempt"], utc(r["publish_time"]))
+        cur = best.get(r["message_id"])
+        if cur is None or key < cur[0]:
+            best[r["message_id"]] = (key, r)
+    return [r for _, r in best.values()]
+
+
+def valid_pings(rows: list[dict]) -> list[dict]:
+    out = []
+    for r in gps_messages(rows):
+        lat, lon = r["lat"], r["lon"]
+        t = parse_iso(r["ts"], EVENT_TS)
+        if lat is None or lon is None or lat != lat or lon != lon:
+            continue
+        if not (-90 <= lat <= 90 and -180 <= lon <= 180) or r["courier_id"] is None or t is None:
+            continue
+        out.append({"message_id": r["message_id"], "courier_id": r["courier_id"], "lat": lat, "lon": lon, "event_time": t})
+    return out
+
+
+def tracks(pings: list[dict]) -> dict:
+    by = {}
+    for p in pings:
+        by.setdefault(p["courier_id"], []).append(p)
+    for v in by.values():
+        v.sort(key=lambda p: (p["event_time"], p["message_id"]))
+    return by
