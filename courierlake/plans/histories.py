@@ -7,6 +7,7 @@ catalogue (one row per file) and then work per key, where a key has one row per
 
 from __future__ import annotations
 
+import posixpath
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +18,10 @@ from courierlake.functions.text import is_test_status
 from courierlake.functions.time import parse_snapshot_stamp
 from courierlake.functions.values import fill_stock
 from courierlake.operators.dedup import asc_all, dedup_by_key
+from courierlake.sources.snapshots import choose_latest_snapshot
 from courierlake.plans.curation import ORDER_COLUMNS
 from courierlake.plans.landed import Landed
+from courierlake.session import new_work_dir
 
 INVENTORY_VALUE_COLUMNS = (
     "item_id", "name", "category", "warehouse", "stock_level", "last_update", "supplier", "dims", "tags",
@@ -45,16 +48,23 @@ def merge_orders_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return dedup_by_key(raw, ["order_id"], newest_first() + [F.col("updated_at").desc_nulls_last()])
 
 
-def incremental_orders_since(spark: SparkSession, root: str, high_water: datetime | str = "2026-03-22 00:00:00") -> DataFrame:
+def incremental_orders_since(spark: SparkSession, root: str, high_water: datetime | str = "2026-03-22 00:00:00",
+                             state_path: str | None = None) -> DataFrame:
     """Orders changed strictly after ``high_water`` (UTC), one newest version each, with the
-    next high-water mark (greatest ``updated_at`` kept) on every row."""
+    next high-water mark (greatest ``updated_at`` kept) on every row. The mark is also saved
+    as JSON at ``state_path`` (default: a fresh folder under the checkpoint root) for the next
+    incremental run."""
+    state_path = state_path or posixpath.join(new_work_dir(spark, "orders_high_water"), "mark")
     raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
     mark = F.lit(high_water).cast("timestamp")
     changed = raw.filter(F.col("updated_at") > mark)
     newest = dedup_by_key(changed, ["order_id"], [F.col("updated_at").desc()] + newest_first())
-    # The mark is a one-row aggregate; joining it on a constant key broadcasts that one row.
-    next_mark = changed.agg(F.max("updated_at").alias("next_high_water")).withColumn("_k", F.lit(1))
-    return newest.withColumn("_k", F.lit(1)).join(F.broadcast(next_mark), on="_k").drop("_k")
+    # The next mark is one value: fetched once (as UTC text, so no time zone is involved on the
+    # driver), kept for the next run and attached as a literal.
+    mark_text = changed.agg(F.date_format(F.max("updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
+    if state_path:
+        spark.createDataFrame([(mark_text,)], "next_high_water string").write.mode("overwrite").json(state_path)
+    return newest.withColumn("next_high_water", F.lit(mark_text).cast("timestamp"))
 
 
 def _numbered_snapshots(df: DataFrame) -> DataFrame:
@@ -83,17 +93,16 @@ def _runs(per_snapshot: DataFrame, key: str, value: str, catalogue: DataFrame, c
         F.min("idx").alias("_first"), F.max("idx").alias("_last"),
         F.min_by(F.struct(value, *carry), F.col("idx")).alias("_v"),
     )
+    # The catalogue has one row per snapshot file, a size bound independent of the rows.
     stamps = F.broadcast(catalogue.select("idx", "stamp"))
-    newest = catalogue.agg(F.max("idx").alias("_max")).withColumn("_k", F.lit(1))
     out = (
         grouped.join(stamps.withColumnRenamed("idx", "_first").withColumnRenamed("stamp", "valid_from"), on="_first")
         .join(stamps.withColumnRenamed("stamp", "valid_to").withColumn("_last", F.col("idx") - 1).drop("idx"), on="_last", how="left")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(newest), on="_k")
     )
+    # A run has no following snapshot exactly when it reaches the newest one.
     return out.select(
         key, *[F.col(f"_v.{c}").alias(c) for c in [value, *carry]], "valid_from", "valid_to",
-        (F.col("_last") == F.col("_max")).alias("is_current"),
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
@@ -156,8 +165,8 @@ def inventory_current_state(spark: SparkSession, root: str) -> DataFrame:
     cols = ["item_id", "name", "category", "warehouse", "stock_level", "last_update", "supplier"]
     order = [F.col("_stamp").desc(), F.col("snapshot_file").desc(), F.col("stock_level").asc_nulls_last(), *asc_all(cols)]
     latest = dedup_by_key(stamped.select(F.col("_id").alias("doc_id"), *cols, "snapshot_file", "_stamp"), ["doc_id"], order)
-    newest = stamped.agg(F.max_by("snapshot_file", F.struct("_stamp", "snapshot_file")).alias("_newest")).withColumn("_k", F.lit(1))
-    marked = latest.withColumn("_k", F.lit(1)).join(F.broadcast(newest), on="_k")
+    newest = choose_latest_snapshot(stamped).snapshot_file
+    marked = latest.withColumn("_newest", F.lit(newest))
     return marked.select(
         "doc_id", *cols, "snapshot_file", (F.col("snapshot_file") != F.col("_newest")).alias("is_deleted")
     )

@@ -93,8 +93,12 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Spark writes a null as an empty field and an empty string as "". Reading "" as this marker
+# (a NUL character, which landed text does not carry) keeps the two apart; it becomes "" again.
+EMPTY_MARKER = "\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
+    "emptyValue": EMPTY_MARKER,
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -150,7 +154,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
     Every column is read as text and converted with ``try_cast``, so a field that does not
     parse becomes null instead of failing the job. Integers written as ``5.0`` are accepted.
-    A column missing from the file is a typed null.
+    A column missing from the file is a typed null. Empty strings and nulls stay distinct.
     """
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     present = set(raw.columns)
@@ -160,11 +164,13 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         c = F.col(f"`{f.name}`")
+        if not isinstance(f.dataType, T.StringType):
+            c = F.when(c != F.lit(EMPTY_MARKER), c)
         if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType)):
             whole = F.regexp_extract(F.trim(c), r"^([+-]?\d+)(\.0+)?$", 1)
             cols.append(F.when(whole != "", whole.try_cast(f.dataType)).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
+            cols.append(F.when(c == F.lit(EMPTY_MARKER), F.lit("")).otherwise(c).alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)
