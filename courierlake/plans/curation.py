@@ -136,3 +136,67 @@ def refresh_curated_tables(spark: SparkSession, landing_root: str, warehouse_roo
         "status_loaded", "status_curated", "gps_loaded", "gps_valid", "gps_curated",
     ]
     return spark.createDataFrame([(s, counts[s]) for s in order], "stage string, rows bigint")
+
+
+# DuckDB SQL computing the curated orders over the raw ``order_extracts`` table (session time
+# zone UTC), used to check the Spark job. The price goes through text before the decimal cast,
+# so it is rounded from its shortest decimal form as Spark does.
+CURATED_ORDERS_SQL = r"""
+WITH files AS (
+    SELECT snapshot_file,
+           try_strptime(regexp_extract(regexp_extract(snapshot_file, '[^/]*$'), '(\d{8}_\d{6})', 1),
+                        '%Y%m%d_%H%M%S') AS stamp
+    FROM (SELECT DISTINCT snapshot_file FROM order_extracts)
+), newest AS (
+    SELECT snapshot_file FROM files ORDER BY stamp DESC NULLS LAST, snapshot_file DESC LIMIT 1
+), one_per_order AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY updated_at DESC NULLS LAST, customer_ref ASC NULLS LAST, item_id ASC NULLS LAST,
+                 warehouse ASC NULLS LAST, quantity ASC NULLS LAST, price ASC NULLS LAST,
+                 status ASC NULLS LAST, order_ts ASC NULLS LAST, note ASC NULLS LAST,
+                 snapshot_file ASC NULLS LAST) AS rn
+    FROM order_extracts
+    WHERE snapshot_file = (SELECT snapshot_file FROM newest)
+)
+SELECT order_id, customer_ref, item_id, warehouse, quantity, price,
+       CASE WHEN lower(trim(status, ' ')) IN ('delivered', 'complete') THEN 'delivered'
+            WHEN lower(trim(status, ' ')) IN ('cancelled', 'canceled') THEN 'cancelled'
+            WHEN lower(trim(status, ' ')) IN ('pending', 'in progress', 'processing') THEN 'pending'
+            ELSE 'unknown' END AS status,
+       CASE WHEN regexp_full_match(order_ts, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+            THEN try_cast(order_ts AS TIMESTAMPTZ) END AS order_ts,
+       note, updated_at, snapshot_file,
+       CAST(quantity * try_cast(CAST(price AS VARCHAR) AS DECIMAL(10, 2)) AS DECIMAL(21, 2)) AS total_order_value
+FROM one_per_order
+WHERE rn = 1 AND status IS NOT NULL AND lower(trim(status, ' ')) <> 'test'
+"""
+
+# DuckDB SQL for the curated inventory of the newest export. DuckDB has no initcap, so each
+# space-separated word is capitalised by hand.
+CURATED_INVENTORY_SQL = r"""
+WITH files AS (
+    SELECT snapshot_file,
+           try_strptime(regexp_extract(regexp_extract(snapshot_file, '[^/]*$'), '(\d{8}_\d{6})', 1),
+                        '%Y%m%d_%H%M%S') AS stamp
+    FROM (SELECT DISTINCT snapshot_file FROM stock_docs)
+), newest AS (
+    SELECT snapshot_file FROM files ORDER BY stamp DESC NULLS LAST, snapshot_file DESC LIMIT 1
+), rows AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(trim(stock_level, ' '), '[+-]?\d+(\.0+)?')
+                THEN try_cast(regexp_extract(trim(stock_level, ' '), '^([+-]?\d+)', 1) AS INTEGER) END AS stock
+    FROM stock_docs WHERE snapshot_file = (SELECT snapshot_file FROM newest)
+)
+SELECT item_id,
+       array_to_string(list_transform(string_split(trim(name, ' '), ' '),
+                       lambda w: upper(w[1:1]) || lower(w[2:])), ' ') AS name,
+       array_to_string(list_transform(string_split(trim(category, ' '), ' '),
+                       lambda w: upper(w[1:1]) || lower(w[2:])), ' ') AS category,
+       warehouse,
+       coalesce(stock, 0) AS stock_level,
+       CASE WHEN regexp_full_match(last_update, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}')
+            THEN try_strptime(last_update, '%d-%m-%Y %H:%M') END AS last_update,
+       coalesce(stock, 0) = 0 AS stock_alert_flag
+FROM rows
+"""

@@ -170,3 +170,20 @@ def inventory_current_state(spark: SparkSession, root: str) -> DataFrame:
     return marked.select(
         "doc_id", *cols, "snapshot_file", (F.col("snapshot_file") != F.col("_newest")).alias("is_deleted")
     )
+
+
+# DuckDB SQL for the current state of every order across all landed orders snapshots.
+ORDERS_LATEST_VERSION_SQL = r"""
+SELECT order_id, customer_ref, item_id, warehouse, quantity, price, status, order_ts, note, updated_at, snapshot_file
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY try_strptime(regexp_extract(regexp_extract(snapshot_file, '[^/]*$'), '(\d{8}_\d{6})', 1),
+                              '%Y%m%d_%H%M%S') DESC NULLS LAST,
+                 snapshot_file DESC, updated_at DESC NULLS LAST, customer_ref ASC NULLS LAST,
+                 item_id ASC NULLS LAST, warehouse ASC NULLS LAST, quantity ASC NULLS LAST,
+                 price ASC NULLS LAST, status ASC NULLS LAST, order_ts ASC NULLS LAST, note ASC NULLS LAST) AS rn
+    FROM order_extracts
+)
+WHERE rn = 1
+"""

@@ -275,3 +275,36 @@ def events_for_unknown_orders(spark: SparkSession, root: str) -> DataFrame:
     )
     cols = ["order_id", "courier_id", "status", "ts", "reason"]
     return null_order.select(*cols).unionByName(unknown.select(*cols))
+
+
+def _over_curated(select_sql: str) -> str:
+    from courierlake.plans.curation import CURATED_ORDERS_SQL
+
+    return f"WITH curated AS ({CURATED_ORDERS_SQL})\n{select_sql}"
+
+
+# DuckDB SQL for the order reports, over the curated orders computed in SQL as well.
+ORDER_STATUS_COUNTS_SQL = _over_curated(
+    "SELECT status, count(*) AS orders, CAST(sum(total_order_value) AS DECIMAL(38, 2)) AS total_value "
+    "FROM curated GROUP BY status"
+)
+DAILY_ORDER_VALUE_SQL = _over_curated(
+    "SELECT CAST(order_ts AS DATE) AS order_date, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units, "
+    "CAST(sum(total_order_value) AS DECIMAL(38, 2)) AS total_value, "
+    "count(*) FILTER (WHERE status = 'delivered') AS delivered_orders FROM curated GROUP BY 1"
+)
+ORDER_VALUE_BY_WAREHOUSE_SQL = _over_curated(
+    "SELECT replace(lower(trim(warehouse, ' ')), '_', '-') AS warehouse, status, count(*) AS orders, "
+    "CAST(sum(total_order_value) AS DECIMAL(38, 2)) AS total_value FROM curated GROUP BY 1, 2"
+)
+CANCELLATION_RATE_BY_WAREHOUSE_SQL = _over_curated(
+    "SELECT replace(lower(trim(warehouse, ' ')), '_', '-') AS warehouse, count(*) AS orders, "
+    "count(*) FILTER (WHERE status = 'cancelled') AS cancelled, "
+    "count(*) FILTER (WHERE status = 'cancelled') / count(*) AS rate FROM curated GROUP BY 1"
+)
+TOP_ITEMS_BY_UNITS_SQL = _over_curated(
+    "SELECT CAST(row_number() OVER (ORDER BY units DESC, item_id) AS INTEGER) AS rank, item_id, units, orders FROM ("
+    " SELECT item_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS orders FROM curated"
+    " WHERE item_id IS NOT NULL AND quantity IS NOT NULL GROUP BY item_id"
+    ") ORDER BY units DESC, item_id LIMIT 20"
+)
