@@ -147,3 +147,24 @@ def ingest_gps_stream(spark: SparkSession, root: str, landing_root: str | None =
     accepted row read back."""
     landing = _ingest(spark, root, feeds.FEED_GPS, tables.GPS_FEED, landing_root, run_seconds)
     return read_landed(spark, landing, feeds.FEED_GPS)
+
+
+def landed_batch_report(spark: SparkSession, landing: Landing) -> DataFrame:
+    """One row per landed micro-batch id: the batch folder(s), rows landed and how many times
+    the batch id was landed (``landings``, 1 when no batch was landed twice).
+
+    All batches are read in one scan; the folder of each row comes from the file metadata.
+    """
+    paths = landed_batches(spark, landing)
+    if not paths:
+        return spark.createDataFrame([], "batch_id bigint, batch_folder string, rows bigint, landings bigint")
+    raw = spark.read.options(**snapshots.CSV_READ_OPTIONS).csv(paths).select(F.col("_metadata.file_path").alias("_file"))
+    folder = F.regexp_extract("_file", r"([^/]+)/[^/]+$", 1)
+    per_folder = raw.groupBy(folder.alias("batch_folder")).agg(F.count(F.lit(1)).alias("rows"))
+    # A landed folder with no data rows still counts as a landing of its batch id.
+    listed = spark.createDataFrame([(p.rstrip("/").rsplit("/", 1)[-1],) for p in paths], "batch_folder string")
+    per_batch = listed.join(per_folder, on="batch_folder", how="left").fillna(0, subset=["rows"]).withColumn(
+        "batch_id", F.regexp_extract("batch_folder", r"_b(\d+)$", 1).cast("bigint")
+    )
+    landings = per_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("landings"))
+    return per_batch.join(landings, on="batch_id").select("batch_id", "batch_folder", "rows", "landings")
