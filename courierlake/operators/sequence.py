@@ -53,8 +53,10 @@ def with_previous(
     inner = b.withColumn("_first", F.row_number().over(w) == 1)
     for c in carry:
         inner = inner.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    # Last row of every (key, bucket), then the one of the previous non-empty bucket.
-    last = b.groupBy(*part).agg(
+    # Last row of every (key, bucket), then the one of the previous non-empty bucket. Summarising
+    # the windowed rows (already partitioned by key and bucket) adds no shuffle, and both
+    # branches read one exchange, which Spark reuses, so the input is computed once.
+    last = inner.groupBy(*part).agg(
         F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order])).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket")
@@ -86,10 +88,10 @@ def fill_forward(
     part = keys + ["_bucket"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, Window.currentRow)
     inner = b.withColumn("_within", F.last("_v", ignorenulls=True).over(w))
-    # Every bucket gets a summary row, also those without a value, so each row finds its carry.
-    last = b.groupBy(*part).agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col("_ok"))).alias("_blast")
-    )
+    # Every bucket gets a summary row (its running value at its last row, null when the bucket
+    # holds no value), so each row finds its carry. The summary comes from the windowed rows,
+    # which share their exchange with the join below; the input is computed once.
+    last = inner.groupBy(*part).agg(F.max_by("_within", "_ok").alias("_blast"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
     last = last.select(*part, F.last("_blast", ignorenulls=True).over(wb).alias("_carry"))
     joined = _null_safe_join(inner, last, part)
