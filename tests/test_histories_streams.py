@@ -124,3 +124,63 @@ def test_delivered_ping_join_stream_matches(spark, odd_root):
                 want.add((mid, p["message_id"]))
     got = {(r.status_message_id, r.gps_message_id) for r in aggregates.delivered_ping_join_stream(spark, odd_root).collect()}
     assert got == want
+
+
+def _runs(per_key_snapshots, n_snapshots, stamps):
+    """Runs of consecutive snapshot indexes with equal value: {(key, valid_from): (value, valid_to)}."""
+    out = {}
+    for key, seq in per_key_snapshots.items():
+        seq = sorted(seq)
+        start = prev = None
+        val = None
+        for idx, v in seq + [(None, None)]:
+            if start is not None and (idx is None or idx != prev + 1 or v != val):
+                out[(key, stamps[start])] = (val, stamps[prev + 1] if prev + 1 < n_snapshots else None)
+                start = None
+            if idx is not None and start is None:
+                start, val = idx, v
+            prev = idx
+    return out
+
+
+def test_order_status_history_matches(spark, odd_root):
+    rows = brute.load(odd_root, "order_extracts")
+    files = sorted({r["snapshot_file"] for r in rows if brute.snapshot_stamp(r["snapshot_file"])},
+                   key=lambda n: (brute.snapshot_stamp(n), n))
+    idx = {f: i for i, f in enumerate(files)}
+    stamps = [brute.snapshot_stamp(f) for f in files]
+    per = defaultdict(list)
+    for f in files:
+        for o in brute.curate_orders([r for r in rows if r["snapshot_file"] == f]):
+            per[o["order_id"]].append((idx[f], o["status"]))
+    want = _runs(per, len(files), stamps)
+    got = {(r.order_id, _utc(r.valid_from)): (r.status, _utc(r.valid_to)) for r in histories.order_status_history(spark, odd_root).collect()}
+    assert got == want
+
+
+def test_inventory_stock_history_and_current_state(spark, odd_root):
+    rows = brute.load(odd_root, "stock_docs")
+    files = sorted({r["snapshot_file"] for r in rows if brute.snapshot_stamp(r["snapshot_file"])},
+                   key=lambda n: (brute.snapshot_stamp(n), n))
+    idx = {f: i for i, f in enumerate(files)}
+    stamps = [brute.snapshot_stamp(f) for f in files]
+    stock = defaultdict(dict)
+    for r in rows:
+        if r["snapshot_file"] in idx:
+            s = brute.fill_stock(r["stock_level"])
+            cur = stock[r["_id"]].get(idx[r["snapshot_file"]])
+            stock[r["_id"]][idx[r["snapshot_file"]]] = s if cur is None else min(cur, s)
+    want = _runs({k: list(v.items()) for k, v in stock.items()}, len(files), stamps)
+    got = {(r.doc_id, _utc(r.valid_from)): (r.stock, _utc(r.valid_to)) for r in histories.inventory_stock_history(spark, odd_root).collect()}
+    assert got == want
+    newest = files[-1]
+    latest = {}
+    for r in rows:
+        if r["snapshot_file"] not in idx:
+            continue
+        k = (-idx[r["snapshot_file"]], r["stock_level"] is None, r["stock_level"] or "")
+        if r["_id"] not in latest or k < latest[r["_id"]][0]:
+            latest[r["_id"]] = (k, r)
+    want_state = {d: (r["snapshot_file"], r["stock_level"], r["snapshot_file"] != newest) for d, (_, r) in latest.items()}
+    got_state = {r.doc_id: (r.snapshot_file, r.stock_level, r.is_deleted) for r in histories.inventory_current_state(spark, odd_root).collect()}
+    assert got_state == want_state
