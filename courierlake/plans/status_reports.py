@@ -179,3 +179,21 @@ def approx_delivery_time_quantiles(spark: SparkSession, root: str, accuracy: int
     return agg.select(
         "warehouse", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def order_lifecycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per curated order: order time, first pickup, first in-transit and first delivery side by
+    side, with the minutes of each stage; stages never reached stay null. One group-by per
+    order over its events, then a join to the orders."""
+    landed = Landed(spark, root)
+    firsts = _timed_events(landed).groupBy("order_id").agg(
+        *[F.min(F.when(F.col("status") == s, F.col("ts"))).alias(f"{s}_ts") for s in ("picked_up", "in_transit", "delivered")]
+    )
+    orders = landed.curated_orders().select("order_id", warehouse_key("warehouse").alias("warehouse"), "order_ts")
+    joined = orders.join(firsts, on="order_id", how="left")
+    return joined.select(
+        "order_id", "warehouse", "order_ts", "picked_up_ts", "in_transit_ts", "delivered_ts",
+        (seconds_between("picked_up_ts", "order_ts") / 60.0).alias("wait_minutes"),
+        (seconds_between("in_transit_ts", "picked_up_ts") / 60.0).alias("handover_minutes"),
+        (seconds_between("delivered_ts", "picked_up_ts") / 60.0).alias("delivery_minutes"),
+    )

@@ -168,3 +168,15 @@ def test_invalid_transitions_match(spark, odd_root):
                 want.add((oid, e["status"], _utc(e["ts"]), names[max(prior)]))
     got = {(r["order_id"], r["status"], _utc(r["ts"]), r["prior_status"]) for r in status_reports.invalid_status_transitions(spark, odd_root).collect()}
     assert got == want
+
+
+def test_courier_utilization_daily(spark, odd_root, odd_tracks):
+    per_day = {}
+    for (courier, start, end, _n), count in _sessions(odd_tracks).items():
+        k = (courier, start.date())
+        a = per_day.setdefault(k, [0, 0.0, start, end])
+        a[0] += count
+        a[1] += (end - start).total_seconds() * count
+        a[2], a[3] = min(a[2], start), max(a[3], end)
+    got = {(r.courier_id, r.day): (r.sessions, round(r.active_minutes, 6)) for r in gps_reports.courier_utilization_daily(spark, odd_root).collect()}
+    assert got == {k: (v[0], round(v[1] / 60, 6)) for k, v in per_day.items()}

@@ -121,3 +121,30 @@ def test_late_status_events(spark, world):
             want[(r["message_id"], r["delivery_attempt"], int(lag // 1))] += 1
     got = Counter((r.message_id, r.delivery_attempt, r.lateness_seconds) for r in status_reports.late_status_events(spark, root).collect())
     assert got == want
+
+
+def test_order_lifecycle_times(spark, world):
+    root, orders, events = world
+    firsts = defaultdict(dict)
+    for e in events:
+        if e["ts"] is not None and e["status"] in ("picked_up", "in_transit", "delivered"):
+            cur = firsts[e["order_id"]].get(e["status"])
+            firsts[e["order_id"]][e["status"]] = e["ts"] if cur is None else min(cur, e["ts"])
+    want = {o["order_id"]: tuple(firsts[o["order_id"]].get(s) for s in ("picked_up", "in_transit", "delivered")) for o in orders}
+    got = {r.order_id: (_utc(r.picked_up_ts), _utc(r.in_transit_ts), _utc(r.delivered_ts))
+           for r in status_reports.order_lifecycle_times(spark, root).collect()}
+    assert got == want
+
+
+def test_reject_reason_daily(spark, world):
+    from courierlake.plans import feed_reports
+
+    root = world[0]
+    want = Counter()
+    for feed, table in (("status", "status_feed"), ("gps", "gps_feed")):
+        for r in brute.load(root, table):
+            reason = brute.decode(r["data"], feed)[0]
+            if reason is not None:
+                want[(feed, brute.utc(r["publish_time"]).date(), reason)] += 1
+    got = Counter({(r.feed, r.day, r.reason): r.rows for r in feed_reports.reject_reason_daily(spark, root).collect()})
+    assert got == want
