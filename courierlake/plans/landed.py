@@ -22,6 +22,9 @@ class Landed:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
+        # The newest snapshot is chosen once per instance (one small job each).
+        self._orders_snapshot: snapshots.Snapshot | None = None
+        self._inventory_snapshot: snapshots.Snapshot | None = None
 
     # raw tables
     def order_extracts(self) -> DataFrame:
@@ -39,13 +42,15 @@ class Landed:
     # newest snapshots
     def latest_orders(self) -> tuple[snapshots.Snapshot, DataFrame]:
         raw = self.order_extracts()
-        snap = snapshots.choose_latest_snapshot(raw)
-        return snap, snapshots.rows_of_snapshot(raw, snap)
+        if self._orders_snapshot is None:
+            self._orders_snapshot = snapshots.choose_latest_snapshot(raw)
+        return self._orders_snapshot, snapshots.rows_of_snapshot(raw, self._orders_snapshot)
 
     def latest_inventory(self) -> tuple[snapshots.Snapshot, DataFrame]:
         raw = self.stock_docs()
-        snap = snapshots.choose_latest_snapshot(raw)
-        return snap, snapshots.rows_of_snapshot(raw, snap)
+        if self._inventory_snapshot is None:
+            self._inventory_snapshot = snapshots.choose_latest_snapshot(raw)
+        return self._inventory_snapshot, snapshots.rows_of_snapshot(raw, self._inventory_snapshot)
 
     # decoded feeds
     def accepted_status(self, keep_bus_columns: bool = False) -> DataFrame:
