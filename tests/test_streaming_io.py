@@ -118,3 +118,12 @@ def test_published_payloads_decode_back(spark, small_root):
     assert all(set(p) == {"order_id", "courier_id", "status", "ts"} for p in payloads)
     curated = Landed(spark, small_root).curated_status().count()
     assert len(payloads) == curated
+
+
+def test_bounded_run_then_flush(spark, small_root):
+    """A processing-time run stopped after a few seconds, then flushed, lands every row once."""
+    landing_root = tempfile.mkdtemp(prefix="bounded-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landed = ingest.ingest_gps_stream(spark, small_root, landing_root=landing_root, run_seconds=4)
+    batch = Landed(spark, small_root).accepted_gps()
+    assert landed.count() == batch.count()
+    assert Counter(r.courier_id for r in landed.collect()) == Counter(r.courier_id for r in batch.collect())
