@@ -15,7 +15,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
 from courierlake.functions.status import canonical_event_status, canonical_order_status
 from courierlake.functions.text import is_test_status, title_case
@@ -84,52 +83,49 @@ def curate_gps_events(accepted_pings: DataFrame, curated_status: DataFrame) -> D
     return joined.select("courier_id", "lat", "lon", "event_time", "status")
 
 
-def _write_observed(df: DataFrame, path: str, name: str) -> int:
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+def _write_and_count(spark: SparkSession, df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` and count its rows from the written Parquet files.
+
+    Parquet answers a count from its file footers, so the count is cheap, and it is exact even
+    when failed tasks were re-run during the write (which can inflate accumulator-based counts).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
 
 
 def refresh_curated_tables(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
     """Rebuild the four curated tables from the newest landed data and report row counts.
 
     Order of work: orders, inventory, status events (reading curated orders back), GPS events
-    (reading curated status back). Each table is replaced in full. Counts come from ``observe``
-    on the writes, so no stage is scanned twice. Returns ``stage, rows`` for nine stages.
+    (reading curated status back). Accepted feed events are staged as tables first and read
+    back as the inputs of their curation. Each table is replaced in full and every count is
+    taken from a written table. Returns ``stage, rows`` for nine stages.
     """
     from courierlake.plans.landed import Landed
 
     landed = Landed(spark, landing_root)
     spark = landed.spark
-    paths = {t: posixpath.join(warehouse_root, t) for t in ("orders", "inventory", "status_events", "gps_events")}
+    names = ("orders", "inventory", "status_accepted", "status_events", "gps_accepted", "gps_events")
+    paths = {t: posixpath.join(warehouse_root, t) for t in names}
     counts: dict[str, int] = {}
 
     order_snap, order_rows = landed.latest_orders()
     counts["orders_loaded"] = order_snap.rows
-    counts["orders_curated"] = _write_observed(curate_orders(order_rows), paths["orders"], "orders_curated")
+    counts["orders_curated"] = _write_and_count(spark, curate_orders(order_rows), paths["orders"])
 
     inv_snap, inv_rows = landed.latest_inventory()
     counts["inventory_loaded"] = inv_snap.rows
-    counts["inventory_curated"] = _write_observed(curate_inventory(inv_rows), paths["inventory"], "inventory_curated")
+    counts["inventory_curated"] = _write_and_count(spark, curate_inventory(inv_rows), paths["inventory"])
 
-    orders_back = spark.read.parquet(paths["orders"])
-    status_loaded = Observation("status_loaded")
-    accepted = landed.accepted_status().observe(status_loaded, F.count(F.lit(1)).alias("rows"))
-    counts["status_curated"] = _write_observed(
-        curate_status_events(accepted, orders_back), paths["status_events"], "status_curated"
-    )
-    counts["status_loaded"] = int(status_loaded.get["rows"])
-
-    status_back = spark.read.parquet(paths["status_events"])
-    gps_loaded, gps_valid = Observation("gps_loaded"), Observation("gps_valid")
-    pings = landed.accepted_gps().observe(gps_loaded, F.count(F.lit(1)).alias("rows"))
-    valid = valid_coordinate_pings(pings).observe(gps_valid, F.count(F.lit(1)).alias("rows"))
-    gps = attach_courier_status(valid, status_back.select("courier_id", "status")).select(
-        "courier_id", "lat", "lon", "event_time", "status"
-    )
-    counts["gps_curated"] = _write_observed(gps, paths["gps_events"], "gps_curated")
-    counts["gps_loaded"] = int(gps_loaded.get["rows"])
-    counts["gps_valid"] = int(gps_valid.get["rows"])
+    counts["status_loaded"] = _write_and_count(spark, landed.accepted_status(), paths["status_accepted"])
+    status = curate_status_events(spark.read.parquet(paths["status_accepted"]), spark.read.parquet(paths["orders"]))
+    counts["status_curated"] = _write_and_count(spark, status, paths["status_events"])
+
+    counts["gps_loaded"] = _write_and_count(spark, landed.accepted_gps(), paths["gps_accepted"])
+    accepted_pings = spark.read.parquet(paths["gps_accepted"])
+    counts["gps_valid"] = accepted_pings.filter(valid_coordinates("lat", "lon")).count()
+    gps = curate_gps_events(accepted_pings, spark.read.parquet(paths["status_events"]))
+    counts["gps_curated"] = _write_and_count(spark, gps, paths["gps_events"])
 
     order = [
         "orders_loaded", "orders_curated", "inventory_loaded", "inventory_curated",

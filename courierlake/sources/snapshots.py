@@ -128,7 +128,8 @@ def write_snapshot(
 
     Nested values (structs, lists, maps) are written as JSON text. An empty input writes nothing
     when ``skip_empty``. Spark writes part files in parallel plus a ``_SUCCESS`` marker; the
-    row count is observed during the write instead of by a second scan. Errors propagate.
+    row count is observed during the write instead of by a second scan (the observation sits in
+    the writing stage, whose task updates Spark applies once each). Errors propagate.
     """
     if skip_empty and df.isEmpty():
         return LandingResult("skipped", None, 0)
