@@ -148,3 +148,9 @@ def payload_object_keys(data: Column | str) -> Column:
     variant = F.coalesce(parsed, F.try_parse_json(readable))
     is_object = F.is_valid_utf8(text) & F.schema_of_variant(variant).startswith("OBJECT")
     return F.when(is_object, F.json_object_keys(readable))
+
+
+def encode_json(*columns: Column | str) -> Column:
+    """One JSON object per row from the given columns; nulls are written as JSON null."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -29,3 +29,27 @@ def exact_copies(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Per group: ``rows`` minus the number of distinct whole rows (the extra exact copies)."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy(*group_cols).agg((F.sum("_n") - F.count(F.lit(1))).alias("exact_copies"))
+
+
+def project_known_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the listed columns that exist, in list order; drop the rest."""
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])
+
+
+def exclude_test_orders(df: DataFrame, status_col: str = "status") -> DataFrame:
+    """Drop orders whose status, trimmed and lower-cased, is ``test``; a null status goes too."""
+    from courierlake.functions.text import is_test_status
+
+    return df.filter(F.col(status_col).isNotNull() & ~is_test_status(status_col))
+
+
+def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` when given (a per-partition top-k, then a merge)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def stage_row_counts(spark, stages: dict[str, DataFrame]) -> DataFrame:
+    """``stage, rows`` for named DataFrames, one count job each (use the counts of written
+    tables where a stage is written anyway)."""
+    return spark.createDataFrame([(name, int(df.count())) for name, df in stages.items()], "stage string, rows bigint")

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlake.functions.status import canonical_event_status, canonical_order_status
-from courierlake.functions.text import is_test_status, title_case
+from courierlake.functions.text import title_case
 from courierlake.functions.time import parse_day_first_ts, parse_event_ts, parse_order_ts
 from courierlake.functions.values import fill_stock, order_value, stock_alert, valid_coordinates
-from courierlake.operators.dedup import dedup_by_key
+from courierlake.operators.dedup import dedup_by_key, exclude_test_orders
 from courierlake.operators.joins import attach_courier_status, keep_known_orders
 
 ORDER_COLUMNS = (
@@ -33,7 +33,7 @@ def curate_orders(raw: DataFrame) -> DataFrame:
     """One row per order (latest ``updated_at``, then the other columns), then drop null and
     test statuses. The dedup runs first, so an order whose test twin wins disappears."""
     one = dedup_by_key(raw.select(*ORDER_COLUMNS), ["order_id"], [F.col("updated_at").desc_nulls_last()])
-    kept = one.filter(F.col("status").isNotNull() & ~is_test_status("status"))
+    kept = exclude_test_orders(one)
     return kept.select(
         "order_id", "customer_ref", "item_id", "warehouse", "quantity", "price",
         canonical_order_status("status").alias("status"),

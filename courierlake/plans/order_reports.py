@@ -14,7 +14,7 @@ from courierlake.functions.status import canonical_event_status, canonical_order
 from courierlake.functions.text import is_test_status, normalize_token, warehouse_key
 from courierlake.functions.time import parse_day_first_ts, parse_order_ts
 from courierlake.functions.values import price_decimal, read_whole_number
-from courierlake.operators.dedup import exact_copies
+from courierlake.operators.dedup import exact_copies, preview_rows
 from courierlake.operators.joins import drop_known_orders
 from courierlake.plans.curation import ORDER_COLUMNS
 from courierlake.plans.landed import Landed
@@ -176,7 +176,7 @@ def preview_extract_rows(spark: SparkSession, root: str, n: int = 5) -> DataFram
     order = [F.col("order_id").asc_nulls_last(), F.col("updated_at").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")
     ]
-    return rows.select(*ORDER_COLUMNS).orderBy(*order).limit(n)
+    return preview_rows(rows.select(*ORDER_COLUMNS), n, order)
 
 
 def status_vocabulary_map(spark: SparkSession, root: str) -> DataFrame:

@@ -73,3 +73,9 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "json", schema=Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
+    """A CSV scan with header names and inferred column types (one extra pass over the data to
+    infer them; prefer a declared schema for large inputs)."""
+    return spark.read.options(header="true", inferSchema="true", escape='"', **options).csv(path)
