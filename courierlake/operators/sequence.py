@@ -41,10 +41,13 @@ def with_previous(
     carry: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each column in ``carry``: its value in the previous row of the same
     key, rows ordered ascending by ``order`` (which must be non-null and total). The first row of
     a key gets nulls. ``bucket`` must be non-decreasing along ``order`` (a time bucket of it).
+    With ``keep_bucket`` the ``_bucket`` column stays, so a following :func:`fill_forward` on the
+    same keys can reuse the partitioning instead of shuffling again.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     b = df.withColumn("_bucket", bucket)
@@ -67,7 +70,8 @@ def with_previous(
             f"{prefix}{c}",
             F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"{prefix}{c}")),
         )
-    return joined.drop("_bucket", "_first", "_carry")
+    dropped = ["_first", "_carry"] if keep_bucket else ["_bucket", "_first", "_carry"]
+    return joined.drop(*dropped)
 
 
 def fill_forward(
@@ -76,7 +80,7 @@ def fill_forward(
     order: Sequence[Column],
     value: Column,
     name: str,
-    bucket: Column,
+    bucket: Column | None,
     order_key: Column,
 ) -> DataFrame:
     """Add column ``name``: the latest non-null ``value`` at or before each row of the key, in
@@ -84,7 +88,9 @@ def fill_forward(
     value of each bucket; ``bucket`` must be non-decreasing along ``order``.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket).withColumn("_v", value).withColumn("_ok", order_key)
+    # ``bucket=None`` reuses a ``_bucket`` column kept by :func:`with_previous`.
+    b = df if bucket is None else df.withColumn("_bucket", bucket)
+    b = b.withColumn("_v", value).withColumn("_ok", order_key)
     part = keys + ["_bucket"]
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, Window.currentRow)
     inner = b.withColumn("_within", F.last("_v", ignorenulls=True).over(w))
