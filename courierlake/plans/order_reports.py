@@ -308,3 +308,45 @@ TOP_ITEMS_BY_UNITS_SQL = _over_curated(
     " WHERE item_id IS NOT NULL AND quantity IS NOT NULL GROUP BY item_id"
     ") ORDER BY units DESC, item_id LIMIT 20"
 )
+
+# DuckDB SQL for the defect counts per landed orders snapshot file.
+ORDERS_QUALITY_REPORT_SQL = r"""
+WITH copies AS (
+    SELECT snapshot_file, sum(n) - count(*) AS exact_copies FROM (
+        SELECT snapshot_file, count(*) AS n FROM order_extracts
+        GROUP BY order_id, customer_ref, item_id, warehouse, quantity, price, status, order_ts, note, updated_at, snapshot_file
+    ) GROUP BY snapshot_file
+)
+SELECT o.snapshot_file, count(*) AS rows, count(DISTINCT order_id) AS distinct_orders, max(c.exact_copies) AS exact_copies,
+       count(*) FILTER (WHERE lower(trim(status, ' ')) = 'test') AS test_rows,
+       count(*) FILTER (WHERE status IS NULL) AS null_status,
+       count(*) FILTER (WHERE order_ts IS NULL
+                        OR NOT regexp_full_match(order_ts, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+                        OR try_cast(order_ts AS TIMESTAMPTZ) IS NULL) AS bad_order_ts,
+       count(*) FILTER (WHERE try_cast(CAST(price AS VARCHAR) AS DECIMAL(10, 2)) IS NULL) AS bad_price,
+       count(*) FILTER (WHERE quantity IS NULL OR quantity <= 0) AS bad_quantity
+FROM order_extracts o JOIN copies c USING (snapshot_file)
+GROUP BY o.snapshot_file
+"""
+
+# DuckDB SQL for the defect counts per landed inventory snapshot file.
+INVENTORY_QUALITY_REPORT_SQL = r"""
+WITH copies AS (
+    SELECT snapshot_file, sum(n) - count(*) AS exact_copies FROM (
+        SELECT snapshot_file, count(*) AS n FROM stock_docs
+        GROUP BY _id, item_id, name, category, warehouse, stock_level, last_update, supplier, dims, tags, snapshot_file
+    ) GROUP BY snapshot_file
+)
+SELECT s.snapshot_file, count(*) AS rows, count(DISTINCT _id) AS documents, max(c.exact_copies) AS exact_copies,
+       count(*) FILTER (WHERE item_id IS NULL) AS missing_item_id,
+       count(*) FILTER (WHERE name IS NULL OR trim(name, ' ') = '') AS missing_name,
+       count(*) FILTER (WHERE stock_level IS NOT NULL AND NOT (
+            regexp_full_match(trim(stock_level, ' '), '[+-]?\d+(\.0+)?')
+            AND try_cast(regexp_extract(trim(stock_level, ' '), '^([+-]?\d+)', 1) AS INTEGER) IS NOT NULL)) AS bad_stock,
+       count(*) FILTER (WHERE stock_level IS NULL) AS missing_stock,
+       count(*) FILTER (WHERE last_update IS NOT NULL AND (
+            NOT regexp_full_match(last_update, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}')
+            OR try_strptime(last_update, '%d-%m-%Y %H:%M') IS NULL)) AS bad_last_update
+FROM stock_docs s JOIN copies c USING (snapshot_file)
+GROUP BY s.snapshot_file
+"""

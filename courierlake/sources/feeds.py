@@ -88,3 +88,25 @@ def stream_glob(table_file: str) -> str:
 
 def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def read_event_stream(spark: SparkSession, fmt: str, schema=None, **options) -> DataFrame:
+    """Messages from any streaming source Spark supports (files, ``kafka``...), as bus rows.
+
+    A Kafka record is mapped onto the bus columns: the value is the payload, the record
+    timestamp the publish time, the key the ordering key and ``topic/partition/offset`` the
+    message id; Kafka itself does not number redeliveries, so every record is attempt 1.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    stream = reader.load()
+    if fmt != "kafka":
+        return stream
+    return stream.select(
+        F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.lit(1).alias("delivery_attempt"),
+        F.col("key").cast("string").alias("ordering_key"),
+        F.col("value").alias("data"),
+    )
