@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courierlake.session import new_work_dir, path_exists, prepare
+from courierlake.session import ensure_parallelism, new_work_dir, path_exists, prepare
 from courierlake.sources import feeds, snapshots, tables
 from courierlake.streaming.sinks import run_bounded
 
@@ -69,7 +69,8 @@ def batch_writer(landing: Landing, feed: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = feeds.decode_feed(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
+        # A micro-batch read from few files or topic partitions is spread before decoding.
+        decoded = feeds.decode_feed(ensure_parallelism(batch, "message_id"), feed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = decoded.filter(F.col("reason").isNotNull()).select(
                 "message_id", "publish_time", "delivery_attempt", "data", "reason"
