@@ -114,13 +114,23 @@ def delivered_ping_join_stream(spark: SparkSession, root: str, seconds: int = 12
     """Each delivered status event joined to the same courier's valid pings within
     ``seconds`` of it, continuously from both streams (no watermark, so no pair is lost)."""
     _prepare_streaming(spark)
+    width_us = F.lit(seconds * 1_000_000)
     events = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED)).filter(
         (F.col("status") == "delivered") & F.col("courier_id").isNotNull()
-    ).select(F.col("message_id").alias("status_message_id"), "order_id", F.col("courier_id").alias("_ec"), "event_ts")
+    )
+    # Time is cut into buckets as wide as the join window; an event probes its own bucket and
+    # both neighbours, where every ping within the window must lie. The bucket joins the
+    # equi-key, so state lookups touch only a courier's pings near the event, not its history.
+    event_bucket = F.floor(F.unix_micros("event_ts") / width_us)
+    events = events.select(
+        F.col("message_id").alias("status_message_id"), "order_id", F.col("courier_id").alias("_ec"), "event_ts",
+        F.explode(F.array(event_bucket - 1, event_bucket, event_bucket + 1)).alias("_eb"),
+    )
     pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED)).select(
-        F.col("message_id").alias("gps_message_id"), "courier_id", "lat", "lon", "event_time"
+        F.col("message_id").alias("gps_message_id"), "courier_id", "lat", "lon", "event_time",
+        F.floor(F.unix_micros("event_time") / width_us).alias("_pb"),
     )
-    cond = (F.col("_ec") == F.col("courier_id")) & F.col("event_time").between(
+    cond = (F.col("_ec") == F.col("courier_id")) & (F.col("_eb") == F.col("_pb")) & F.col("event_time").between(
         F.col("event_ts") - F.expr(f"INTERVAL {seconds} SECONDS"), F.col("event_ts") + F.expr(f"INTERVAL {seconds} SECONDS")
     )
     pairs = events.join(pings, cond).select(
