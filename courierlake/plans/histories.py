@@ -93,8 +93,9 @@ def _runs(per_snapshot: DataFrame, key: str, value: str, catalogue: DataFrame, c
         F.min("idx").alias("_first"), F.max("idx").alias("_last"),
         F.min_by(F.struct(value, *carry), F.col("idx")).alias("_v"),
     )
-    # The catalogue has one row per snapshot file, a size bound independent of the rows.
-    stamps = F.broadcast(catalogue.select("idx", "stamp"))
+    # The catalogue has one row per snapshot file; adaptive execution measures it and
+    # broadcasts it when it is under the broadcast threshold.
+    stamps = catalogue.select("idx", "stamp")
     out = (
         grouped.join(stamps.withColumnRenamed("idx", "_first").withColumnRenamed("stamp", "valid_from"), on="_first")
         .join(stamps.withColumnRenamed("stamp", "valid_to").withColumn("_last", F.col("idx") - 1).drop("idx"), on="_last", how="left")
@@ -110,7 +111,7 @@ def order_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Slowly changing history of each order's canonical status across stamped snapshots."""
     raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
     catalogue = _numbered_snapshots(raw)
-    stamped = raw.join(F.broadcast(catalogue.select("snapshot_file", "idx")), on="snapshot_file")
+    stamped = raw.join(catalogue.select("snapshot_file", "idx"), on="snapshot_file")
     one = dedup_by_key(stamped, ["order_id", "snapshot_file"], [F.col("updated_at").desc_nulls_last()])
     kept = one.filter(F.col("status").isNotNull() & ~is_test_status("status")).select(
         "order_id", "idx", canonical_order_status("status").alias("status")
@@ -123,7 +124,7 @@ def inventory_stock_history(spark: SparkSession, root: str) -> DataFrame:
     """Slowly changing history of each inventory document's filled stock level."""
     raw = Landed(spark, root).stock_docs()
     catalogue = _numbered_snapshots(raw)
-    stamped = raw.join(F.broadcast(catalogue.select("snapshot_file", "idx")), on="snapshot_file")
+    stamped = raw.join(catalogue.select("snapshot_file", "idx"), on="snapshot_file")
     per_doc = stamped.groupBy(F.col("_id").alias("doc_id"), "idx").agg(
         F.min_by(F.struct(fill_stock("stock_level").alias("stock"), "item_id", "warehouse"), fill_stock("stock_level")).alias("_r")
     ).select("doc_id", "idx", "_r.stock", "_r.item_id", "_r.warehouse")
@@ -136,7 +137,7 @@ def inventory_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     raw = Landed(spark, root).stock_docs()
     catalogue = _numbered_snapshots(raw)
     last_two = catalogue.withColumn("_side", F.row_number().over(Window.orderBy(F.col("idx").desc()))).filter("_side <= 2")
-    rows = raw.join(F.broadcast(last_two.select("snapshot_file", "_side")), on="snapshot_file")
+    rows = raw.join(last_two.select("snapshot_file", "_side"), on="snapshot_file")
     values = F.struct(*[F.col(c) for c in INVENTORY_VALUE_COLUMNS])
     per_side = rows.groupBy(F.col("_id").alias("doc_id"), "_side").agg(
         F.array_sort(F.collect_set(values)).alias("_rows")

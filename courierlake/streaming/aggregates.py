@@ -229,7 +229,7 @@ def late_events_dropped_by_watermark(spark: SparkSession, root: str, delay_minut
     marks = per_batch.select(
         "_batch", (F.max("_max_ts").over(earlier) - F.make_interval(mins=F.lit(delay_minutes))).alias("watermark")
     )
-    dropped = events.join(F.broadcast(marks), on="_batch").filter(F.col("event_ts") < F.col("watermark"))
+    dropped = events.join(marks, on="_batch").filter(F.col("event_ts") < F.col("watermark"))
     w = F.window("event_ts", f"{window_minutes} minutes")
     return dropped.select(
         "message_id", "order_id", canonical_event_status("status").alias("status"), "event_ts", "publish_time",

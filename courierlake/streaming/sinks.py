@@ -66,7 +66,7 @@ class SnapshotSink:
             raise FileNotFoundError(self.root)
         log = spark.read.parquet(self.root)
         newest = log.agg(F.max("batch_id").alias("batch_id"))
-        return log.join(F.broadcast(newest), on="batch_id").drop("batch_id")
+        return log.join(newest, on="batch_id").drop("batch_id")
 
 
 def run_to_end(writer, checkpoint: str):
