@@ -109,7 +109,11 @@ def invalid_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     The highest earlier stage comes from a running max over a range frame ending one
     microsecond before the event, per order.
     """
-    events = _timed_events(Landed(spark, root)).filter(F.col("status") != "unknown")
+    # Repeated events are collapsed first (a partial aggregation before the shuffle), so copies
+    # of one event never pile up in the window of their order.
+    events = _timed_events(Landed(spark, root)).filter(F.col("status") != "unknown").select(
+        "order_id", "status", "ts"
+    ).distinct()
     stage = F.col("status")
     # Score orders stages and, on equal stage, puts delivered above cancelled.
     score_of = {s: st * 2 + (1 if s == "delivered" else 0) for s, st in EVENT_STAGE.items()}
