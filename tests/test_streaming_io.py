@@ -127,3 +127,25 @@ def test_bounded_run_then_flush(spark, small_root):
     batch = Landed(spark, small_root).accepted_gps()
     assert landed.count() == batch.count()
     assert Counter(r.courier_id for r in landed.collect()) == Counter(r.courier_id for r in batch.collect())
+
+
+def test_read_documents_unions_keys(spark, tmp_path):
+    from courierlake.sources import tables
+
+    # Made-up documents for the test: the second lacks a key and adds another.
+    docs = tmp_path / "docs"
+    docs.mkdir()
+    (docs / "part.json").write_text('{"_id": "a1", "name": "Milk", "dims": {"weight_kg": 1.0}}\n{"_id": "b2", "tags": ["x"]}\n')
+    df = tables.read_documents(spark, str(docs))
+    assert set(df.columns) == {"_id", "name", "dims", "tags"}
+    rows = {r["_id"]: r for r in df.collect()}
+    assert rows["b2"]["name"] is None and rows["a1"]["tags"] is None
+
+
+def test_read_event_stream_from_files(spark, small_root):
+    from courierlake.sources import feeds, tables
+
+    path = tables.table_path(small_root, "status_feed")
+    schema = spark.read.parquet(path).schema
+    stream = feeds.read_event_stream(spark, "parquet", schema=schema, path=feeds.stream_glob(path))
+    assert stream.isStreaming and stream.columns == schema.fieldNames()
