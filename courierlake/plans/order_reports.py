@@ -350,3 +350,25 @@ SELECT s.snapshot_file, count(*) AS rows, count(DISTINCT _id) AS documents, max(
 FROM stock_docs s JOIN copies c USING (snapshot_file)
 GROUP BY s.snapshot_file
 """
+
+# DuckDB SQL for the hundred customers with the greatest delivered order value.
+TOP_CUSTOMERS_BY_VALUE_SQL = _over_curated(
+    "SELECT CAST(row_number() OVER (ORDER BY total_value DESC, customer_ref) AS INTEGER) AS rank, customer_ref, orders, total_value"
+    " FROM (SELECT customer_ref, count(*) AS orders, CAST(sum(total_order_value) AS DECIMAL(38, 2)) AS total_value"
+    " FROM curated WHERE status = 'delivered' AND total_order_value IS NOT NULL GROUP BY customer_ref)"
+    " ORDER BY total_value DESC, customer_ref LIMIT 100"
+)
+
+
+def _over_curated_inventory(select_sql: str) -> str:
+    from courierlake.plans.curation import CURATED_INVENTORY_SQL
+
+    return f"WITH inventory AS ({CURATED_INVENTORY_SQL})\n{select_sql}"
+
+
+# DuckDB SQL for stock-outs and negative stock per warehouse and category.
+STOCK_ALERTS_BY_WAREHOUSE_SQL = _over_curated_inventory(
+    "SELECT lower(trim(warehouse, ' ')) AS warehouse, category, count(*) AS items,"
+    " count(*) FILTER (WHERE stock_alert_flag) AS alerts, count(*) FILTER (WHERE stock_level < 0) AS negative"
+    " FROM inventory GROUP BY 1, 2"
+)
