@@ -372,3 +372,25 @@ STOCK_ALERTS_BY_WAREHOUSE_SQL = _over_curated_inventory(
     " count(*) FILTER (WHERE stock_alert_flag) AS alerts, count(*) FILTER (WHERE stock_level < 0) AS negative"
     " FROM inventory GROUP BY 1, 2"
 )
+
+
+def _over_both_curated(select_sql: str) -> str:
+    from courierlake.plans.curation import CURATED_INVENTORY_SQL, CURATED_ORDERS_SQL
+
+    return f"WITH curated AS ({CURATED_ORDERS_SQL}), inventory AS ({CURATED_INVENTORY_SQL})\n{select_sql}"
+
+
+# DuckDB SQL for units and value per product category (an item's smallest curated category).
+ORDER_VALUE_BY_CATEGORY_SQL = _over_both_curated(
+    "SELECT c.category, count(*) AS orders, CAST(sum(o.quantity) AS BIGINT) AS units,"
+    " CAST(sum(o.total_order_value) AS DECIMAL(38, 2)) AS total_value"
+    " FROM curated o LEFT JOIN (SELECT item_id, min(category) AS category FROM inventory"
+    " WHERE item_id IS NOT NULL GROUP BY item_id) c USING (item_id) GROUP BY c.category"
+)
+
+# DuckDB SQL for pending orders whose item is out of stock at the fulfilling warehouse.
+STOCKOUT_OPEN_ORDERS_SQL = _over_both_curated(
+    "SELECT o.order_id, o.item_id, replace(lower(trim(o.warehouse, ' ')), '_', '-') AS warehouse, o.quantity"
+    " FROM curated o WHERE o.status = 'pending' AND EXISTS (SELECT 1 FROM inventory i WHERE i.stock_alert_flag"
+    " AND i.item_id = o.item_id AND replace(lower(trim(i.warehouse, ' ')), '_', '-') = replace(lower(trim(o.warehouse, ' ')), '_', '-'))"
+)
