@@ -188,3 +188,23 @@ FROM (
 )
 WHERE rn = 1
 """
+
+# DuckDB SQL for orders changed after the default high-water mark, newest version each.
+INCREMENTAL_ORDERS_SINCE_SQL = r"""
+WITH changed AS (
+    SELECT * FROM order_extracts WHERE updated_at > TIMESTAMPTZ '2026-03-22 00:00:00+00'
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY updated_at DESC,
+                 try_strptime(regexp_extract(regexp_extract(snapshot_file, '[^/]*$'), '(\d{8}_\d{6})', 1),
+                              '%Y%m%d_%H%M%S') DESC NULLS LAST,
+                 snapshot_file DESC, customer_ref ASC NULLS LAST, item_id ASC NULLS LAST, warehouse ASC NULLS LAST,
+                 quantity ASC NULLS LAST, price ASC NULLS LAST, status ASC NULLS LAST, order_ts ASC NULLS LAST,
+                 note ASC NULLS LAST) AS rn
+    FROM changed
+)
+SELECT order_id, customer_ref, item_id, warehouse, quantity, price, status, order_ts, note, updated_at, snapshot_file,
+       (SELECT max(updated_at) FROM changed) AS next_high_water
+FROM ranked WHERE rn = 1
+"""

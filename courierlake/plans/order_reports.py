@@ -394,3 +394,13 @@ STOCKOUT_OPEN_ORDERS_SQL = _over_both_curated(
     " FROM curated o WHERE o.status = 'pending' AND EXISTS (SELECT 1 FROM inventory i WHERE i.stock_alert_flag"
     " AND i.item_id = o.item_id AND replace(lower(trim(i.warehouse, ' ')), '_', '-') = replace(lower(trim(o.warehouse, ' ')), '_', '-'))"
 )
+
+# DuckDB SQL attaching the best inventory row at the fulfilling warehouse to every curated order.
+ENRICH_ORDERS_WITH_ITEMS_SQL = _over_both_curated(
+    "SELECT o.order_id, o.item_id, replace(lower(trim(o.warehouse, ' ')), '_', '-') AS warehouse,"
+    " b.name, b.category, b.stock_level, b.stock_alert_flag"
+    " FROM curated o LEFT JOIN (SELECT * FROM (SELECT *, replace(lower(trim(warehouse, ' ')), '_', '-') AS wkey,"
+    " row_number() OVER (PARTITION BY item_id, replace(lower(trim(warehouse, ' ')), '_', '-')"
+    " ORDER BY last_update DESC NULLS LAST, stock_level DESC NULLS LAST, name ASC NULLS LAST) AS rn FROM inventory) WHERE rn = 1) b"
+    " ON b.item_id = o.item_id AND b.wkey = replace(lower(trim(o.warehouse, ' ')), '_', '-')"
+)
