@@ -208,3 +208,26 @@ SELECT order_id, customer_ref, item_id, warehouse, quantity, price, status, orde
        (SELECT max(updated_at) FROM changed) AS next_high_water
 FROM ranked WHERE rn = 1
 """
+
+# DuckDB SQL for one current row per inventory document over the stamped exports.
+INVENTORY_CURRENT_STATE_SQL = r"""
+WITH stamped AS (
+    SELECT *, try_strptime(regexp_extract(regexp_extract(snapshot_file, '[^/]*$'), '(\d{8}_\d{6})', 1),
+                           '%Y%m%d_%H%M%S') AS stamp
+    FROM stock_docs
+), valid AS (
+    SELECT * FROM stamped WHERE stamp IS NOT NULL
+), newest AS (
+    SELECT snapshot_file FROM valid ORDER BY stamp DESC, snapshot_file DESC LIMIT 1
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY _id
+        ORDER BY stamp DESC, snapshot_file DESC, stock_level ASC NULLS LAST, item_id ASC NULLS LAST,
+                 name ASC NULLS LAST, category ASC NULLS LAST, warehouse ASC NULLS LAST,
+                 last_update ASC NULLS LAST, supplier ASC NULLS LAST) AS rn
+    FROM valid
+)
+SELECT _id AS doc_id, item_id, name, category, warehouse, stock_level, last_update, supplier, snapshot_file,
+       snapshot_file <> (SELECT snapshot_file FROM newest) AS is_deleted
+FROM ranked WHERE rn = 1
+"""
