@@ -237,6 +237,18 @@ def judge(
     )
 
 
+def good_documents(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", stratum: str = "lang"
+) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, columns unchanged."""
+    rejected = (
+        judge(docs, labels, doc_id, text, stratum)
+        .filter("NOT kept")
+        .select(F.col(doc_id).alias("_rejected_id"))
+    )
+    return docs.join(rejected, docs[doc_id].eqNullSafe(rejected["_rejected_id"]), "left_anti")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures and verdict of every document of the corpus."""
     return judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
