@@ -6,8 +6,8 @@ terms are never looked up. Postings are written in document order, so indexing s
 and the columns compress to a few bytes per posting.
 
 A window is searched from its rarest term. Each posting of that term proposes one place where the
-window could start. The lists of the other terms are then intersected at their offsets from that
-place, and a place counts when every term of the window is there. With a ``slack`` above zero each
+window could start. The lists of the next rarest terms are then intersected at their offsets from that
+place, and the few documents that remain are checked for all terms of the window. With a ``slack`` above zero each
 term may stand that many words away from its exact offset, which finds proximity matches. Since the
 rarest term of a window decides how many places are tried, common words cost nothing.
 
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from courierlake.llm.tables import ascii_lower, read_table, staged, text_or_empty, words_of
 
 WINDOW_WORDS = 10
+# Terms of a window, rarest first, whose postings are intersected before all others.
+FIRST_TERMS = 3
 # Letters A-Z and a-z, digits, and every character outside ASCII form words.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -80,17 +82,13 @@ def window_matches(
     parts = staged(
         parts.select("window_id", "length", "offset", F.xxhash64("term").alias("term_id"))
         .join(frequency, "term_id", "left")
-        .withColumn("n", F.coalesce("n", F.lit(0))),
+        .withColumn("n", F.coalesce("n", F.lit(0)))
+        .withColumn("rarity", F.expr("row_number() OVER (PARTITION BY window_id ORDER BY n, offset)")),
         "window-terms",
     )
     # A window with a term that the corpus lacks occurs nowhere. The others start from their rarest.
-    rarest = F.min(F.struct("n", "offset", "term_id"))
     anchors = staged(
-        parts.groupBy("window_id", "length")
-        .agg(rarest.alias("first"))
-        .filter("first.n > 0")
-        .select("window_id", "length", "first.offset", "first.term_id"),
-        "window-anchors",
+        parts.filter("rarity = 1 AND n > 0").select("window_id", "length", "offset", "term_id"), "window-anchors"
     )
     places = staged(
         postings.join(anchors, "term_id")
@@ -98,24 +96,29 @@ def window_matches(
         .filter("start >= 0" if slack == 0 else "true"),
         "candidate-places",
     )
+    rare = parts.filter(F.col("rarity") <= FIRST_TERMS)
+    rare_terms = staged(rare.select("term_id").distinct(), "rare-terms")
+    places = staged(
+        intersect(places, rare, postings.join(rare_terms, "term_id", "left_semi"), slack), "likely-places"
+    )
+    documents = staged(places.select("doc_id").distinct(), "likely-documents")
+    return intersect(places, parts, postings.join(documents, "doc_id", "left_semi"), slack)
+
+
+def intersect(places: DataFrame, parts: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
+    """The places at which all given terms of the window are found near their offsets."""
+    wanted = parts.groupBy("window_id").agg(F.count(F.lit(1)).alias("wanted"))
+    at = F.col("start") + F.col("offset")
     expected = places.join(parts.select("window_id", "offset", "term_id"), "window_id").select(
-        "doc_id",
-        "window_id",
-        "length",
-        "start",
-        "offset",
-        "term_id",
-        F.explode(
-            F.sequence(F.col("start") + F.col("offset") - slack, F.col("start") + F.col("offset") + slack)
-        ).alias("position"),
-    )
-    near = postings.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = expected.join(near, ["doc_id", "term_id", "position"])
+        *places.columns, "offset", "term_id", F.explode(F.sequence(at - slack, at + slack)).alias("position")
+    )
     return (
-        found.groupBy("doc_id", "window_id", "length", "start")
+        expected.join(postings, ["doc_id", "term_id", "position"])
+        .groupBy(*places.columns)
         .agg(F.expr("bit_count(bit_or(shiftleft(1L, offset)))").alias("found"))
-        .filter("found = length")
-        .drop("found")
+        .join(wanted, "window_id")
+        .filter("found = wanted")
+        .select(*places.columns)
     )
 
 
