@@ -15,7 +15,10 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``root``, with the session settings applied."""
-    return prepare(spark).read.parquet(f"{root}/{name}.parquet")
+    prepare(spark)
+    # The operators write a table between their steps, so shuffle files can go after each of them.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
