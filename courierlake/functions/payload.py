@@ -29,8 +29,11 @@ _NULL_KINDS = ("VOID",)
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _STRING_KINDS = ("STRING",)
 
-# A bare NaN token outside a word or a quoted text; GPS devices send it for a missing fix.
-_BARE_NAN = r'(?<![A-Za-z0-9_"])NaN(?![A-Za-z0-9_"])'
+# A bare NaN as the value of a key; GPS devices send it for a missing fix. The pattern walks over
+# whole quoted texts from the start, so a NaN written inside a text is never touched.
+_NAN_VALUE = r'''\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*NaN\s*[,}]))*+:\s*)NaN'''
+# Stands behind the payload while it is parsed, so that anything after the first value shows.
+_END = "~end~"
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,20 @@ GPS_FIELDS = (
 )
 
 
-def _kind_of(variant: Column, name: str) -> Column:
-    """JSON kind of ``variant.name``: null when the key is absent, ``VOID`` for JSON null."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
+def _parsed(text: Column) -> Column:
+    """The payload text and an end mark, parsed as one JSON array; null if that is not JSON.
+
+    Spark's parser stops after the first complete value and ignores what follows. In an array,
+    trailing text breaks the parse or moves the end mark from its place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _only_value(parsed: Column) -> Column:
+    """The payload's value, or null if the payload held none or more than one."""
+    ended = F.try_variant_get(parsed, "$[1]", "string") == _END
+    single = F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(ended & single, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def _kind_ok(kind: Column, expected: str) -> Column:
@@ -87,13 +101,14 @@ def decode_frame(df: DataFrame, data: str, fields: tuple[PayloadField, ...], all
     is referenced several times in its own projection instead of inlining it everywhere.
     """
     text = F.col(data).cast("string")
-    staged = df.withColumns({"_text": text, "_v0": F.try_parse_json(text)})
+    staged = df.withColumns({"_text": text, "_p0": _parsed(text)})
     if allow_nan:
         # Only payloads that fail the strict parse are retried with NaN read as a number.
-        retried = F.try_parse_json(F.regexp_replace(F.col("_text"), _BARE_NAN, "0"))
-        staged = staged.withColumn("_v", F.coalesce(F.col("_v0"), retried))
+        retried = _parsed(F.regexp_replace(F.col("_text"), _NAN_VALUE, "$10"))
+        staged = staged.withColumn("_p", F.coalesce(F.col("_p0"), retried))
     else:
-        staged = staged.withColumn("_v", F.col("_v0"))
+        staged = staged.withColumn("_p", F.col("_p0"))
+    staged = staged.withColumn("_v", _only_value(F.col("_p")))
     v = F.col("_v")
     parts = {"_top": F.schema_of_variant(v), "_utf8": F.is_valid_utf8(F.col("_text"))}
     for f in fields:
@@ -103,7 +118,7 @@ def decode_frame(df: DataFrame, data: str, fields: tuple[PayloadField, ...], all
             # A retried payload carried a NaN somewhere; read its numbers with Spark's JSON
             # reader, which accepts NaN, instead of the placeholder put in for parsing.
             lenient = F.from_json(F.col("_text"), f"{f.name} double").getField(f.name)
-            value = F.when(F.col("_v0").isNull(), lenient).otherwise(value)
+            value = F.when(F.col("_p0").isNull(), lenient).otherwise(value)
         parts[f"_x_{f.name}"] = value
     staged = staged.withColumns(parts)
     type_ok = None
@@ -143,9 +158,8 @@ def payload_object_keys(data: Column | str) -> Column:
     allowed), else null. Types of the values do not matter."""
     raw = F.col(data) if isinstance(data, str) else data
     text = raw.cast("string")
-    parsed = F.try_parse_json(text)
-    readable = F.when(parsed.isNull(), F.regexp_replace(text, _BARE_NAN, "0")).otherwise(text)
-    variant = F.coalesce(parsed, F.try_parse_json(readable))
+    readable = F.when(_parsed(text).isNull(), F.regexp_replace(text, _NAN_VALUE, "$10")).otherwise(text)
+    variant = _only_value(_parsed(readable))
     is_object = F.is_valid_utf8(text) & F.schema_of_variant(variant).startswith("OBJECT")
     return F.when(is_object, F.json_object_keys(readable))
 

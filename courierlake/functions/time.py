@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, a space or T, HH:mm:ss, optional fraction, optional Z or +-HH:mm.
-ORDER_TS_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ORDER_TS_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # ISO-8601 with a T separator; no zone means UTC.
-EVENT_TS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # Inventory update time: two-digit day and month first, minutes precision.
-DAY_FIRST_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}$"
+DAY_FIRST_SHAPE = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
 DAY_FIRST_PATTERN = "dd-MM-yyyy HH:mm"
 # Stamp inside a landed file name, e.g. orders_data_20260308_021507.csv.
 SNAPSHOT_STAMP_SHAPE = r"(\d{8}_\d{6})"

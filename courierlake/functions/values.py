@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(10,2)"
 # A stock level written as a whole number, possibly with a decimal point and zeros (12, 12.0, -3).
-WHOLE_NUMBER_SHAPE = r"^[+-]?\d+(\.0+)?$"
+WHOLE_NUMBER_SHAPE = r"^[+-]?\d+(\.0+)?\z"
 EARTH_RADIUS_KM = 6371.0
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courierlake.functions.time import parse_event_ts
 from courierlake.functions.values import valid_coordinates
 from courierlake.plans import curation
-from courierlake.session import ensure_parallelism, prepare
+from courierlake.session import prepare
 from courierlake.sources import feeds, snapshots, tables
 
 
@@ -34,10 +34,10 @@ class Landed:
         return tables.read_raw(self.spark, self.root, tables.STOCK_DOCS)
 
     def status_bus(self) -> DataFrame:
-        return ensure_parallelism(tables.read_raw(self.spark, self.root, tables.STATUS_FEED), "message_id")
+        return tables.read_raw(self.spark, self.root, tables.STATUS_FEED)
 
     def gps_bus(self) -> DataFrame:
-        return ensure_parallelism(tables.read_raw(self.spark, self.root, tables.GPS_FEED), "message_id")
+        return tables.read_raw(self.spark, self.root, tables.GPS_FEED)
 
     # newest snapshots
     def latest_orders(self) -> tuple[snapshots.Snapshot, DataFrame]:
@@ -74,12 +74,15 @@ class Landed:
 
     # deduplicated messages
     def status_messages(self) -> DataFrame:
-        """Accepted status messages, one per message_id (first delivery), with bus columns."""
-        return feeds.first_delivery(self.accepted_status(keep_bus_columns=True))
+        """Accepted status messages, one per message_id (first delivery), with bus columns.
+
+        Redeliveries repeat the payload, so they are dropped before the payloads are decoded.
+        """
+        return feeds.accepted_events(feeds.first_delivery(self.status_bus()), feeds.FEED_STATUS, True)
 
     def gps_messages(self) -> DataFrame:
         """Accepted GPS messages, one per message_id (first delivery), with bus columns."""
-        return feeds.first_delivery(self.accepted_gps(keep_bus_columns=True))
+        return feeds.accepted_events(feeds.first_delivery(self.gps_bus()), feeds.FEED_GPS, True)
 
     def valid_pings(self) -> DataFrame:
         """Deduplicated pings with valid coordinates, a courier and a readable time:

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Of a key that a payload repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Parquet timestamps are written as UTC instants.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -75,20 +77,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def ensure_parallelism(df, key: str | None = None):
-    """Spread an under-partitioned input over the cluster before CPU-heavy per-row work.
-
-    A scan of a few large row groups (or a Kafka topic with few partitions) can yield fewer
-    tasks than the cluster has cores. Only then the rows are hash-partitioned by ``key``
-    into ``spark.sql.shuffle.partitions`` parts; a later window or aggregation on that key
-    reuses this partitioning. A big input already has enough splits and is left alone, so
-    no shuffle is added at scale. The check reads the planned partition count; it runs no job.
-    """
-    spark = df.sparkSession
-    wanted = spark.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= wanted:
-        return df
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(parts, wanted), key) if key else df.repartition(max(parts, wanted))
