@@ -22,18 +22,6 @@ def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
     return F.date_trunc(unit, F.col(ts) if isinstance(ts, str) else ts)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(renamed, on=cond, how="left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,7 +52,7 @@ def with_previous(
     )
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     last = last.select(*part, F.lag("_last").over(wb).alias("_carry"))
-    joined = _null_safe_join(inner, last, part)
+    joined = inner.join(last, part, "left")
     for c in carry:
         joined = joined.withColumn(
             f"{prefix}{c}",
@@ -100,7 +88,7 @@ def fill_forward(
     last = inner.groupBy(*part).agg(F.max_by("_within", "_ok").alias("_blast"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
     last = last.select(*part, F.last("_blast", ignorenulls=True).over(wb).alias("_carry"))
-    joined = _null_safe_join(inner, last, part)
+    joined = inner.join(last, part, "left")
     return joined.withColumn(name, F.coalesce(F.col("_within"), F.col("_carry"))).drop(
         "_bucket", "_v", "_ok", "_within", "_carry"
     )

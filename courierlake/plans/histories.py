@@ -21,7 +21,8 @@ from courierlake.operators.dedup import asc_all, dedup_by_key
 from courierlake.sources.snapshots import choose_latest_snapshot
 from courierlake.plans.curation import ORDER_COLUMNS
 from courierlake.plans.landed import Landed
-from courierlake.session import new_work_dir
+from courierlake.session import new_work_dir, path_exists
+from courierlake.sources.tables import stored
 
 INVENTORY_VALUE_COLUMNS = (
     "item_id", "name", "category", "warehouse", "stock_level", "last_update", "supplier", "dims", "tags",
@@ -41,30 +42,62 @@ def upsert_latest_orders(current: DataFrame, snapshot_rows: DataFrame) -> DataFr
     return dedup_by_key(both, ["order_id"], newest_first() + [F.col("updated_at").desc_nulls_last()])
 
 
-def merge_orders_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every order over all landed orders snapshots (raw values, test rows
-    kept)."""
-    raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
-    return dedup_by_key(raw, ["order_id"], newest_first() + [F.col("updated_at").desc_nulls_last()])
+def snapshot_files(raw: DataFrame) -> list[str]:
+    """Names of the landed snapshots, oldest first (one small record per file)."""
+    files = raw.select("snapshot_file").distinct().orderBy(*newest_first()).collect()
+    return [row["snapshot_file"] for row in reversed(files)]
+
+
+def merge_orders_latest_version(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
+    """Current state of every order over all landed orders snapshots (raw values, test rows kept).
+
+    Each snapshot is merged into the stored current-state table in turn. ``merged`` is a table from an
+    earlier run: only snapshots that it has not seen are then read and merged.
+    """
+    landed = Landed(spark, root)
+    spark, raw = landed.spark, landed.order_extracts().select(*ORDER_COLUMNS)
+    work = new_work_dir(spark, "orders-current")
+    seen: set[str] = set()
+    current = raw.limit(0)
+    if merged is not None:
+        current = spark.read.schema(raw.schema).parquet(posixpath.join(merged, "orders"))
+        names = spark.read.schema("snapshot_file string").parquet(posixpath.join(merged, "snapshots"))
+        seen = {row["snapshot_file"] for row in names.collect()}
+    files = snapshot_files(raw)
+    for i, name in enumerate(f for f in files if f not in seen):
+        current = stored(upsert_latest_orders(current, raw.filter(F.col("snapshot_file") == name)), f"{work}/step-{i}")
+    current = stored(current, posixpath.join(work, "orders"))
+    stored(spark.createDataFrame([(f,) for f in {*files, *seen}], "snapshot_file string"), posixpath.join(work, "snapshots"))
+    return current
 
 
 def incremental_orders_since(spark: SparkSession, root: str, high_water: datetime | str = "2026-03-22 00:00:00",
                              state_path: str | None = None) -> DataFrame:
-    """Orders changed strictly after ``high_water`` (UTC), one newest version each, with the
-    next high-water mark (greatest ``updated_at`` kept) on every row. The mark is also saved
-    as JSON at ``state_path`` (default: a fresh folder under the checkpoint root) for the next
-    incremental run."""
-    state_path = state_path or posixpath.join(new_work_dir(spark, "orders_high_water"), "mark")
-    raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
+    """Orders changed strictly after the high-water mark (UTC), one newest version each, with the
+    next mark (greatest ``updated_at`` kept) on every row.
+
+    The mark of the last run is read from ``state_path``; ``high_water`` only serves the first run. The extract is
+    stored before the next mark is saved, so a run that fails in between is repeated and loses nothing.
+    A run without changed orders leaves the mark as it was.
+    """
+    landed = Landed(spark, root)
+    spark = landed.spark
+    work = new_work_dir(spark, "orders-increment")
+    state_path = state_path or posixpath.join(work, "marks")
     mark = F.lit(high_water).cast("timestamp")
-    changed = raw.filter(F.col("updated_at") > mark)
-    newest = dedup_by_key(changed, ["order_id"], [F.col("updated_at").desc()] + newest_first())
-    # The next mark is one value: fetched once (as UTC text, so no time zone is involved on the
-    # driver), kept for the next run and attached as a literal.
-    mark_text = changed.agg(F.date_format(F.max("updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")).first()["m"]
-    if state_path:
-        spark.createDataFrame([(mark_text,)], "next_high_water string").write.mode("overwrite").json(state_path)
-    return newest.withColumn("next_high_water", F.lit(mark_text).cast("timestamp"))
+    if path_exists(spark, state_path):
+        saved = spark.read.schema("next_high_water string").json(state_path).agg(F.max("next_high_water")).first()[0]
+        mark = F.coalesce(F.lit(saved).cast("timestamp"), mark)
+    changed = landed.order_extracts().select(*ORDER_COLUMNS).filter(F.col("updated_at") > mark)
+    newest = stored(
+        dedup_by_key(changed, ["order_id"], [F.col("updated_at").desc()] + newest_first()), posixpath.join(work, "orders")
+    )
+    # One value, as UTC text, so that no time zone is involved on the driver.
+    following = newest.agg(F.date_format(F.max("updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    if following is not None:
+        # Marks are added, never replaced: the greatest one counts, and a failed write loses none.
+        spark.createDataFrame([(following,)], "next_high_water string").write.mode("append").json(state_path)
+    return newest.withColumn("next_high_water", F.lit(following).cast("timestamp"))
 
 
 def _numbered_snapshots(df: DataFrame) -> DataFrame:
@@ -135,9 +168,10 @@ def inventory_stock_history(spark: SparkSession, root: str) -> DataFrame:
 def inventory_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Documents added, removed or changed between the two newest inventory exports."""
     raw = Landed(spark, root).stock_docs()
-    catalogue = _numbered_snapshots(raw)
-    last_two = catalogue.withColumn("_side", F.row_number().over(Window.orderBy(F.col("idx").desc()))).filter("_side <= 2")
-    rows = raw.join(last_two.select("snapshot_file", "_side"), on="snapshot_file")
+    # The two names are chosen first: as literals they reach the scan and skip all other exports.
+    newest = [row["snapshot_file"] for row in _numbered_snapshots(raw).orderBy(F.desc("idx")).limit(2).collect()]
+    side = F.when(F.col("snapshot_file") == F.lit(newest[0] if newest else None), 1).otherwise(2)
+    rows = raw.filter(F.col("snapshot_file").isin(newest)).withColumn("_side", side)
     values = F.struct(*[F.col(c) for c in INVENTORY_VALUE_COLUMNS])
     per_side = rows.groupBy(F.col("_id").alias("doc_id"), "_side").agg(
         F.array_sort(F.collect_set(values)).alias("_rows")

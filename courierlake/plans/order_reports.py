@@ -18,10 +18,16 @@ from courierlake.operators.dedup import exact_copies, preview_rows
 from courierlake.operators.joins import drop_known_orders
 from courierlake.plans.curation import ORDER_COLUMNS
 from courierlake.plans.landed import Landed
+from courierlake.session import new_work_dir
+from courierlake.sources.tables import stored
 
 MONEY = "decimal(38,2)"
 
 
+# Ranges that the sample's draws are counted in, as a power of two.
+SAMPLE_RANGE_BITS = 12
+
+
 def _money_sum(c: str) -> Column:
     return F.sum(c).cast(MONEY)
 
@@ -146,28 +152,31 @@ def enrich_orders_with_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_order_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A seeded random sample of about ``fraction`` of the curated orders in every warehouse.
+    """A seeded random sample of ``fraction`` of the curated orders in every warehouse, at least one.
 
-    Every order gets a repeatable uniform draw from a hash of (seed, order_id). A large stratum
-    (where ``fraction * n >= 1000``) keeps the draws below ``fraction``; the count is then within
-    a few percent of ``fraction * n``. A smaller stratum keeps exactly ``max(1, round(fraction*n))``
-    lowest draws, ranked in a window over that stratum only, so the sorted group stays bounded.
+    Every order gets a repeatable draw from a hash of (seed, order_id), and a warehouse keeps its
+    ``max(1, round(fraction * n))`` lowest draws. Counts per range of draws show in which range the last
+    one lies; only the orders of that range are ranked, so no warehouse is ever sorted as a whole.
     """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("order_id")), 1)
     orders = Landed(spark, root).curated_orders().select(
-        "order_id", warehouse_key("warehouse").alias("warehouse"), "status", "total_order_value"
+        "order_id", warehouse_key("warehouse").alias("warehouse"), "status", "total_order_value", draw.alias("_draw")
+    ).withColumn("_range", F.shiftright("_draw", 63 - SAMPLE_RANGE_BITS))
+    upto = Window.partitionBy("warehouse").orderBy("_range")
+    ranges = orders.groupBy("warehouse", "_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "warehouse", "_range", "_rows", F.sum("_rows").over(upto).alias("_upto"),
+        F.sum("_rows").over(Window.partitionBy("warehouse")).alias("_n"),
+    )
+    wanted = F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)))
+    # The rows still wanted when a range begins; from the range after the last one on, none are.
+    left = ranges.select("warehouse", "_range", (wanted - F.col("_upto") + F.col("_rows")).alias("_left")).filter("_left > 0")
+    place = F.row_number().over(Window.partitionBy("warehouse", "_range").orderBy("_draw", "order_id"))
+    joined = orders.withColumnRenamed("warehouse", "_w").withColumnRenamed("_range", "_r").join(
+        left, F.col("_w").eqNullSafe(F.col("warehouse")) & (F.col("_r") == F.col("_range"))
+    )
+    return joined.withColumn("_place", place).filter("_place <= _left").select(
+        "order_id", "warehouse", "status", "total_order_value"
     )
-    draw = F.xxhash64(F.lit(seed), F.col("order_id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
-    orders = orders.withColumn("_u", draw)
-    sizes = orders.groupBy("warehouse").agg(F.count(F.lit(1)).alias("_n"))
-    sized = orders.join(sizes, on="warehouse")
-    big = F.col("_n") * F.lit(fraction) >= 1000
-    large = sized.filter(big & (F.col("_u") < fraction))
-    small = sized.filter(~big)
-    k = F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction)))
-    ranked = small.withColumn("_rn", F.row_number().over(Window.partitionBy("warehouse").orderBy("_u", "order_id")))
-    small_pick = ranked.filter(F.col("_rn") <= k).drop("_rn")
-    cols = ["order_id", "warehouse", "status", "total_order_value"]
-    return large.select(*cols).unionByName(small_pick.select(*cols))
 
 
 def preview_extract_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -200,7 +209,7 @@ def status_vocabulary_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Defect counts per landed orders snapshot file."""
+    """Defect counts per landed orders snapshot file, stored as a report table beside the snapshots."""
     raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
     counts = raw.groupBy("snapshot_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -212,14 +221,15 @@ def orders_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("quantity").isNull() | (F.col("quantity") <= 0), 1)).alias("bad_quantity"),
     )
     copies = exact_copies(raw, ["snapshot_file"])
-    return counts.join(copies, on="snapshot_file").select(
+    report = counts.join(copies, on="snapshot_file").select(
         "snapshot_file", "rows", "distinct_orders", "exact_copies", "test_rows", "null_status",
         "bad_order_ts", "bad_price", "bad_quantity",
     )
+    return stored(report, new_work_dir(spark, "orders-quality"))
 
 
 def inventory_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Defect counts per landed inventory snapshot file."""
+    """Defect counts per landed inventory snapshot file, stored as a report table beside the snapshots."""
     raw = Landed(spark, root).stock_docs()
     counts = raw.groupBy("snapshot_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -233,10 +243,11 @@ def inventory_quality_report(spark: SparkSession, root: str) -> DataFrame:
         ).alias("bad_last_update"),
     )
     copies = exact_copies(raw, ["snapshot_file"])
-    return counts.join(copies, on="snapshot_file").select(
+    report = counts.join(copies, on="snapshot_file").select(
         "snapshot_file", "rows", "documents", "exact_copies", "missing_item_id", "missing_name",
         "bad_stock", "missing_stock", "bad_last_update",
     )
+    return stored(report, new_work_dir(spark, "inventory-quality"))
 
 
 def stock_alerts_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +277,7 @@ def stale_inventory_items(spark: SparkSession, root: str, max_age_days: int = 7)
 
 def events_for_unknown_orders(spark: SparkSession, root: str) -> DataFrame:
     """Accepted status events whose order is null (``null_order``) or not a curated order
-    (``not_curated``), with raw payload values."""
+    (``not_curated``), with raw payload values, stored as a quarantine table."""
     landed = Landed(spark, root)
     events = landed.accepted_status()
     null_order = events.filter(F.col("order_id").isNull()).withColumn("reason", F.lit("null_order"))
@@ -274,7 +285,7 @@ def events_for_unknown_orders(spark: SparkSession, root: str) -> DataFrame:
         "reason", F.lit("not_curated")
     )
     cols = ["order_id", "courier_id", "status", "ts", "reason"]
-    return null_order.select(*cols).unionByName(unknown.select(*cols))
+    return stored(null_order.select(*cols).unionByName(unknown.select(*cols)), new_work_dir(spark, "quarantine"))
 
 
 def _over_curated(select_sql: str) -> str:

@@ -36,6 +36,12 @@ def overwrite_table(df: DataFrame, target: str, fmt: str = "parquet", partition_
         writer.format(fmt).save(target)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and return the table read back."""
+    overwrite_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, target: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read a curated table back as the input of a later step."""
     if fmt == "table":
@@ -54,14 +60,16 @@ def read_jdbc_table(
     **options,
 ) -> DataFrame:
     """Every row and column of a relational table, read in parallel ranges of a numeric key
-    when ``partition_column`` is given (one JDBC connection per range)."""
+    when ``partition_column`` is given (one JDBC connection per range, ``num_partitions`` in all)."""
+    if partition_column is not None and num_partitions is None:
+        raise ValueError("num_partitions is needed with partition_column")
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options)
     if partition_column is not None:
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", lower_bound)
             .option("upperBound", upper_bound)
-            .option("numPartitions", num_partitions or 8)
+            .option("numPartitions", num_partitions)
         )
     return reader.load()
 

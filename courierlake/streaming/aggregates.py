@@ -212,7 +212,7 @@ def late_events_dropped_by_watermark(spark: SparkSession, root: str, delay_minut
     Replays the stream's arrival order from the feed itself: a message arrives in the
     micro-batch of its publish time (a ``trigger_minutes`` processing-time trigger). The
     watermark in force for a batch is the greatest event time of all earlier batches minus the
-    delay, and an event older than that watermark is dropped by the stateful count. One row per
+    delay, and the stateful count drops an event once its whole window lies before that watermark. One row per
     dropped event with its window and the watermark that dropped it.
     """
     from pyspark.sql import Window
@@ -229,9 +229,9 @@ def late_events_dropped_by_watermark(spark: SparkSession, root: str, delay_minut
     marks = per_batch.select(
         "_batch", (F.max("_max_ts").over(earlier) - F.make_interval(mins=F.lit(delay_minutes))).alias("watermark")
     )
-    dropped = events.join(marks, on="_batch").filter(F.col("event_ts") < F.col("watermark"))
-    w = F.window("event_ts", f"{window_minutes} minutes")
+    windowed = events.withColumn("_window", F.window("event_ts", f"{window_minutes} minutes"))
+    dropped = windowed.join(marks, on="_batch").filter(F.col("_window.end") <= F.col("watermark"))
     return dropped.select(
         "message_id", "order_id", canonical_event_status("status").alias("status"), "event_ts", "publish_time",
-        w.start.alias("window_start"), w.end.alias("window_end"), "watermark",
+        F.col("_window.start").alias("window_start"), F.col("_window.end").alias("window_end"), "watermark",
     )
