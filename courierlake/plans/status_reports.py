@@ -22,7 +22,11 @@ def _timed_events(landed: Landed) -> DataFrame:
 def latest_status_per_order(spark: SparkSession, root: str) -> DataFrame:
     """Each order's most recent status; ties in time go by delivered > cancelled > in_transit
     > picked_up > unknown, then the smallest courier."""
-    events = _timed_events(Landed(spark, root))
+    return latest_status(_timed_events(Landed(spark, root)))
+
+
+def latest_status(events: DataFrame) -> DataFrame:
+    """The last of the given curated events per order, by the rule of :func:`latest_status_per_order`."""
     w = Window.partitionBy("order_id").orderBy(
         F.col("ts").desc(), event_precedence_rank("status").asc(), F.col("courier_id").asc_nulls_last()
     )

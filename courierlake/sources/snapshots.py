@@ -133,6 +133,12 @@ def write_snapshot(
     """
     if skip_empty and df.isEmpty():
         return LandingResult("skipped", None, 0)
+    path = posixpath.join(root, f"{prefix}_{stamp or utc_stamp()}{suffix}")
+    return LandingResult("written", path, write_snapshot_as(df, path))
+
+
+def write_snapshot_as(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the CSV snapshot folder ``path`` and return its number of rows."""
     flat = df.select(
         *[
             F.to_json(F.col(f.name)).alias(f.name)
@@ -143,11 +149,10 @@ def write_snapshot(
     )
     from pyspark.sql.observation import Observation
 
-    counter = Observation(f"landed_{prefix}")
+    counter = Observation("landed_rows")
     observed = flat.observe(counter, F.count(F.lit(1)).alias("rows"))
-    path = posixpath.join(root, f"{prefix}_{stamp or utc_stamp()}{suffix}")
     observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
-    return LandingResult("written", path, int(counter.get["rows"]))
+    return int(counter.get["rows"])
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlake.functions.status import canonical_event_status, event_precedence_rank
+from courierlake.functions.text import warehouse_key
 from courierlake.functions.time import parse_event_ts
 from courierlake.functions.values import valid_coordinates
 from courierlake.plans.feed_reports import append_partitioned_once
@@ -110,6 +111,29 @@ def order_current_status_stream(spark: SparkSession, root: str) -> DataFrame:
     return _upsert_run(spark, current, "order_status", ["order_id"])
 
 
+def delivered_value_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders and their value per warehouse and hour, kept up to date for a live sales board.
+
+    The stream keeps the earliest delivery time of each order, so a late event moves the order to its right hour and
+    repeated events change nothing. The board sums the stored orders when it is read.
+    """
+    from courierlake.plans.landed import Landed
+
+    _prepare_streaming(spark)
+    delivered = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED)).filter(
+        (F.col("status") == "delivered") & F.col("order_id").isNotNull()
+    )
+    first = delivered.groupBy("order_id").agg(F.min("event_ts").alias("delivered_ts"))
+    orders = Landed(spark, root).curated_orders().select(
+        "order_id", warehouse_key("warehouse").alias("warehouse"), "total_order_value"
+    )
+    return _upsert_run(spark, first, "delivered_value", ["order_id"]).join(orders, "order_id").groupBy(
+        F.date_trunc("hour", "delivered_ts").alias("hour_start"), "warehouse"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_order_value").cast("decimal(38,2)").alias("total_value")
+    )
+
+
 def delivered_ping_join_stream(spark: SparkSession, root: str, seconds: int = 120) -> DataFrame:
     """Each delivered status event joined to the same courier's valid pings within
     ``seconds`` of it, continuously from both streams (no watermark, so no pair is lost)."""
@@ -187,10 +211,10 @@ def order_status_sla_alerts_stream(spark: SparkSession, root: str, limit_minutes
 
 
 def gps_stream_to_partitioned_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Valid pings appended from the stream to a history table partitioned by event date,
-    exactly once across restarts (each batch skips message ids already in its dates)."""
+    """Valid pings, those without a courier included, appended from the stream to a history table
+    partitioned by event date, exactly once across restarts (each batch skips message ids already there)."""
     _prepare_streaming(spark)
-    pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED)).withColumn(
+    pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED), require_courier=False).withColumn(
         "event_date", F.to_date("event_time")
     )
     base = new_work_dir(spark, "gps_partitioned")

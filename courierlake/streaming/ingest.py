@@ -39,6 +39,9 @@ FEEDS = {
 }
 
 
+MAX_FILES_PER_TRIGGER = 100
+
+
 @dataclass
 class Landing:
     """Where a feed lands: the CSV batches, the reject table and the stream checkpoint."""
@@ -116,8 +119,11 @@ def read_rejects(spark: SparkSession, landing: Landing) -> DataFrame:
     return spark.read.parquet(landing.rejects).drop("batch_id")
 
 
-def feed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed bus table below ``root`` read as a stream (schema taken from its footer)."""
+def feed_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A landed bus table below ``root`` read as a stream (schema taken from its footer).
+
+    A backlog is worked off in batches of ``max_files_per_trigger`` files, so no batch outgrows the cluster.
+    """
     path = tables.table_path(root, table)
     schema = spark.read.parquet(path).schema
     return feeds.read_feed_stream(spark, feeds.stream_glob(path), schema, max_files_per_trigger)
