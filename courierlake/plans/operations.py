@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courierlake.functions.text import warehouse_key
 from courierlake.functions.time import parse_snapshot_stamp, seconds_between
 from courierlake.functions.values import fill_stock, haversine_km
+from courierlake.plans.gps_reports import sessionize
 from courierlake.plans.landed import Landed
 from courierlake.plans.status_reports import delivery_durations, latest_status
 
@@ -128,3 +129,44 @@ def delivery_route_distance(spark: SparkSession, root: str) -> DataFrame:
         "order_id", "courier_id", "pickup_ts", "delivered_ts", F.coalesce("pings", F.lit(0)).cast("long").alias("pings"),
         "km", haversine_km("first.lat", "first.lon", "last.lat", "last.lon").alias("straight_km"),
     )
+
+
+def carried_orders(events: DataFrame) -> DataFrame:
+    """When each courier carried each order: ``courier_id``, ``picked``, ``ended``.
+
+    An order is carried from its first pickup to its first delivery or cancellation from then on, or else to the
+    courier's last event of that order.
+    """
+    first = F.min(F.when(F.col("status") == "picked_up", F.col("ts")))
+    ends = F.collect_set(F.when(F.col("status").isin("delivered", "cancelled"), F.col("ts")))
+    orders = events.groupBy("courier_id", "order_id").agg(first.alias("picked"), ends.alias("ends"), F.max("ts").alias("last"))
+    ended = F.array_min(F.filter("ends", lambda t: t >= F.col("picked")))
+    return orders.filter("picked IS NOT NULL").select("courier_id", "picked", F.coalesce(ended, "last").alias("ended"))
+
+
+def courier_idle_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a courier was online but carried no order, between one order and the next pickup.
+
+    Free periods and sessions meet on courier and day, so that only those close in time are compared.
+    """
+    landed = Landed(spark, root)
+    events = landed.curated_status().filter("ts IS NOT NULL AND courier_id IS NOT NULL")
+    before = Window.partitionBy("courier_id").orderBy("picked", "ended").rowsBetween(Window.unboundedPreceding, -1)
+    free = (
+        carried_orders(events)
+        .select("courier_id", F.max("ended").over(before).alias("free_from"), F.col("picked").alias("next_pickup"))
+        .filter("free_from < next_pickup")
+    )
+    sessions = sessionize(landed.valid_pings()).select("courier_id", "session_start", "session_end")
+    days = lambda start, end: F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day")
+    both = free.select("*", days("free_from", "next_pickup")).join(
+        sessions.select("*", days("session_start", "session_end")), ["courier_id", "day"]
+    )
+    start, end = F.greatest("free_from", "session_start"), F.least("next_pickup", "session_end")
+    # An overlap of several days meets once per day; the first one counts.
+    return both.withColumns({"idle_start": start, "idle_end": end}).filter(
+        (F.col("idle_start") < F.col("idle_end")) & (F.to_date("idle_start") == F.col("day"))
+    ).select(
+        "courier_id", "idle_start", "idle_end", (seconds_between("idle_end", "idle_start") / 60.0).alias("minutes"),
+        "free_from", "next_pickup",
+    )

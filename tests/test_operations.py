@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from courierlake.plans import exports, operations, status_reports
+from courierlake.plans import exports, gps_reports, operations, status_reports
 from courierlake.plans.landed import Landed
-from courierlake.streaming import aggregates
+from courierlake.streaming import aggregates, compaction, ingest
 
 
 def key(code):
@@ -151,3 +151,45 @@ def test_published_pings_are_whole_messages(spark, data_dir):
     assert got.filter("lat IS NULL OR lon IS NULL OR ts IS NULL").count() == 0
     assert got.filter("lat <> round(lat, 6) OR NOT ts RLIKE '^[0-9-]{10}T[0-9:]{8}Z$'").count() == 0
     assert got.count() > 0
+
+
+def test_idle_stretches(spark, table_root):
+    landed = Landed(spark, table_root)
+    events, expected = defaultdict(lambda: defaultdict(set)), set()
+    for r in landed.curated_status().collect():
+        if r.ts and r.courier_id is not None:
+            events[r.courier_id][r.order_id].add((r.ts, r.status))
+    sessions = gps_reports.courier_sessions(spark, table_root).collect()
+    for courier, orders in events.items():
+        carried = []
+        for own in orders.values():
+            picked = min((t for t, s in own if s == "picked_up"), default=None)
+            if picked:
+                ends = [t for t, s in own if s in ("delivered", "cancelled") and t >= picked]
+                carried.append((picked, min(ends) if ends else max(t for t, _ in own)))
+        free = None
+        for picked, ended in sorted(carried):
+            for s in sessions if free and free < picked else []:
+                start, end = max(free, s.session_start), min(picked, s.session_end)
+                if s.courier_id == courier and start < end:
+                    expected.add((courier, start, end, free, picked))
+            free = max(free or ended, ended)
+    got = operations.courier_idle_stretches(spark, table_root).collect()
+    assert {(r.courier_id, r.idle_start, r.idle_end, r.free_from, r.next_pickup) for r in got} == expected
+    assert len(got) == len(expected)
+
+
+def test_compaction_keeps_every_event(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    landing = ingest.Landing(str(tmp_path), "status")
+    batch = Landed(spark, root).status_bus()
+    write = ingest.batch_writer(landing, "status")
+    for number in range(2):
+        write(batch.filter(f"pmod(hash(message_id), 2) = {number}"), number)
+        assert compaction.compact_feed(spark, landing, "status") == 1
+        assert compaction.compact_feed(spark, landing, "status") == 0
+    merged = compaction.read_compacted(spark, landing, "status")
+    accepted = Landed(spark, root).accepted_status()
+    assert merged.drop("day").exceptAll(accepted).count() == accepted.exceptAll(merged.drop("day")).count() == 0
+    report = compaction.compact_landed_batches(spark, root).filter("feed = 'status'")
+    assert report.agg({"rows": "sum"}).first()[0] == accepted.count()
