@@ -53,7 +53,7 @@ def test_stream_sessions_equal_batch_sessions(spark, small_root):
 
 def test_stream_history_equals_batch_append(spark, small_root):
     stream = {r.message_id for r in aggregates.gps_stream_to_partitioned_table(spark, small_root).collect()}
-    batch = {r.message_id for r in feed_reports.gps_daily_partitioned_append(spark, small_root).filter(F.col("courier_id").isNotNull()).collect()}
+    batch = {r.message_id for r in feed_reports.gps_daily_partitioned_append(spark, small_root).collect()}
     assert stream == batch
 
 
