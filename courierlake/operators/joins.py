@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Copies of a row generated from one array.
+REPEAT_CHUNK = 1000
+
+
 def keep_known_orders(events: DataFrame, orders: DataFrame, key: str = "order_id") -> DataFrame:
     """Events whose order is a curated order. Null, unknown and dropped orders go.
 
@@ -32,5 +36,8 @@ def attach_courier_status(pings: DataFrame, statuses: DataFrame, key: str = "cou
     """
     counts = statuses.groupBy(key, "status").agg(F.count(F.lit(1)).alias("_n"))
     joined = pings.join(counts, on=key, how="left")
-    repeated = joined.withColumn("_i", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)))))
-    return repeated.drop("_n", "_i")
+    # The repeats are generated in chunks, so that no array grows with the courier's events.
+    n = F.coalesce(F.col("_n"), F.lit(1))
+    chunks = joined.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / REPEAT_CHUNK))))
+    left = F.least(F.lit(REPEAT_CHUNK), n - F.col("_chunk") * REPEAT_CHUNK)
+    return chunks.withColumn("_i", F.explode(F.sequence(F.lit(1), left))).drop("_n", "_chunk", "_i")

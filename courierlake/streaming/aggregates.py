@@ -28,6 +28,8 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def _prepare_streaming(spark: SparkSession) -> None:
     prepare(spark)
+    # Sessions of a busy courier are merged within each task before they meet.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     # Keyed state without a watermark grows with the keys; RocksDB keeps it off the JVM heap.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
@@ -180,7 +182,8 @@ def courier_sessions_stream(spark: SparkSession, root: str, gap_minutes: int = 1
     ).select("courier_id", "session_start", "session_end", "pings")
     table, checkpoint = _work(spark, "sessions")
     sink = SnapshotSink(table)
-    run_to_end(sessions.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    for _ in range(2):  # a restart from the checkpoint resumes and changes nothing
+        run_to_end(sessions.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
     return sink.read(spark)
 
 
