@@ -192,9 +192,9 @@ def identify(docs: DataFrame, net: ByteNetwork | None, text: str = "text") -> Da
     """``docs`` without its text, plus ``lang_pred`` and ``score`` (a probability) of the whole text.
 
     Null texts and texts without a letter are ``und`` with score zero; so is every text if there was
-    nothing to learn from.
+    nothing to learn from. Columns of ``docs`` that already have these names are replaced.
     """
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     rows = docs.select(F.when(has_letter(text), F.col(text).cast("binary")).alias("_text"), *kept)
     schema = rows.select(*kept).schema.add("lang_pred", "string").add("score", "double")
 

@@ -39,6 +39,9 @@ CUTOFF_GRID = {
 }
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *CUTOFF_GRID, "base_failed")
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, plus one number per measure.
 
@@ -46,8 +49,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_repeat_words`` counts words inside three-word windows that occur at least twice in the
     text: window hashes are sorted with their positions, and neighbours with equal hashes mark
     the repeated windows. Most texts have none, which a distinct count finds cheaply.
+    Columns of ``docs`` that have the name of a measure are replaced.
     """
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, *MEASURES)]
     body = docs.select(*kept, text_or_empty(text).alias("_text")).select(
         *kept, "_text", words_of(F.col("_text")).alias("_words")
     )

@@ -104,8 +104,8 @@ def mix_sources(
 ) -> DataFrame:
     """What the mix takes of every document.
 
-    One row per document: ``doc_id``, ``source``, ``size`` (words; null texts have none),
-    ``source_size``, ``target`` (words wanted of its source) and ``taken`` (words taken, repeats counted).
+    One row per document: ``doc_id``, ``size`` (words; null texts have none), ``source_size``, ``target`` (words
+    wanted of its source), ``taken`` (words taken, repeats counted) and ``source``.
     Documents without a source form a source of their own. Empty documents are never taken.
     The result depends only on the rows and ``seed``; with equal ids, which of two equal rows is
     taken makes no difference.
@@ -135,11 +135,11 @@ def mix_sources(
     partly = F.least(F.col("size"), F.greatest(F.lit(0).cast("long"), rest - F.col("before")))
     return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id",
-        "source",
         "size",
         "source_size",
         "target",
         (epochs * F.col("size") + partly).cast("long").alias("taken"),
+        "source",
     )
 
 

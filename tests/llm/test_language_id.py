@@ -30,4 +30,6 @@ def test_nothing_to_learn_from(documents):
     net = g.fit(docs)
     assert net is None
     assert {r.lang_pred for r in g.identify(docs.select("doc_id", "text"), net).collect()} == {"und"}
+    named_alike = docs.selectExpr("doc_id", "text", "'old' AS score", "1 AS lang_pred")
+    assert {r.score for r in g.identify(named_alike, net).collect()} == {0.0}
     assert g.identify(documents([]).select("doc_id", "text"), net).count() == 0

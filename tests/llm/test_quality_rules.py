@@ -35,7 +35,7 @@ ODD_TEXTS = [
 
 
 def test_measures_match_direct_counting(documents):
-    rows = q.measure(documents(list(enumerate(ODD_TEXTS)))).collect()
+    rows = q.measure(documents(list(enumerate(ODD_TEXTS))).withColumn("n_words", F.lit("old"))).collect()
     assert len(rows) == len(ODD_TEXTS)
     for row in rows:
         got = (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words)
