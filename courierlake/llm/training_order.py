@@ -22,6 +22,9 @@ error if a partition gives another number of sequences.
 
 from __future__ import annotations
 
+import base64
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,16 +33,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from courierlake.llm.tables import read_table, staged
-from courierlake.llm.token_counts import REMEMBERED_WORDS, pieces, vocabulary_path
+from courierlake.llm.token_counts import vocabulary_path
 from courierlake.session import new_work_dir
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16384
 ORDER_KEY = 2024
-END_TOKEN = "<|endoftext|>"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+# How the vocabulary's texts are split into words before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
 # Sequences put into one Arrow batch.
 BATCH_SEQUENCES = 1024
@@ -91,23 +96,21 @@ class SlotOrder:
 
 
 class TextEncoder:
-    """Encodes texts to 16-bit token ids and remembers the ids of words across batches."""
+    """Encodes texts to 16-bit token ids; special tokens written out in a text are plain text."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # written out in a text, they are plain text
-        self.end = np.array([self.tokenizer.token_to_id(END_TOKEN)], "<u2").tobytes()
-        self.known: dict[str, bytes] = {}
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        # The id after the last one of the vocabulary is free and ends a document.
+        self.end = np.array([len(ranks)], "<u2").tobytes()
+        self.encoding = Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text, end token included, as little-endian bytes."""
-        cut = pieces(text)
-        new = list({piece for piece in cut if piece not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(set(cut))
-        for piece, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, "<u2").tobytes()
-        return b"".join([*map(self.known.__getitem__, cut), self.end])
+        ids = array("H", self.encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes() + self.end
 
 
 @lru_cache(maxsize=2)
@@ -156,13 +159,13 @@ def write_training_order(
     Columns: ``slot``, ``shard``, ``shard_row``, ``n_tokens`` (without filling) and ``doc_ids``, the documents
     whose tokens the sequence holds, in order. Null and empty texts give one end token. Repeated rows are
     written as often as they occur. An empty table writes no shard and returns no row. The vocabulary
-    must have fewer than 65,536 tokens and an end token.
+    is a file of token ranks with fewer than 65,535 tokens.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary or vocabulary_path())
+        encoder = text_encoder(vocabulary or vocabulary_path(VOCABULARY))
         part, number = TaskContext.get().partitionId(), 0
         packed = pack(_rows(batches), encoder, sequence_tokens)
         while some := [x for _, x in zip(range(BATCH_SEQUENCES), packed)]:
@@ -189,7 +192,7 @@ def write_training_order(
     order = SlotOrder(total, key)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary or vocabulary_path())
+        encoder = text_encoder(vocabulary or vocabulary_path(VOCABULARY))
         part, number = TaskContext.get().partitionId(), 0
         packed = pack(_rows(batches), encoder, sequence_tokens)
         while some := [x for x, _, _ in (x for _, x in zip(range(BATCH_SEQUENCES), packed))]:
