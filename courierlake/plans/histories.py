@@ -1,13 +1,14 @@
 """Current-state merges and slowly changing histories over the stamped snapshots.
 
 Snapshot recency is computed from each row's own ``snapshot_file`` (stamp, then name), so no
-catalogue join is needed to order versions. Histories number the snapshots once in a small
-catalogue (one row per file) and then work per key, where a key has one row per snapshot.
+catalogue join is needed to order versions. Current-state tables and histories are stored and take in one
+snapshot at a time, so a run reads only what has landed since the last one.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,29 +49,40 @@ def snapshot_files(raw: DataFrame) -> list[str]:
     return [row["snapshot_file"] for row in reversed(files)]
 
 
-def merge_orders_latest_version(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
-    """Current state of every order over all landed orders snapshots (raw values, test rows kept).
+def merge_snapshots(raw: DataFrame, start: DataFrame, merge: Callable[[DataFrame, DataFrame, Column], DataFrame], purpose: str,
+                    merged: str | None = None) -> DataFrame:
+    """Merge every snapshot in ``raw``, oldest first, into a stored table and return it.
 
-    Each snapshot is merged into the stored current-state table in turn. ``merged`` is a table from an
-    earlier run: only snapshots that it has not seen are then read and merged.
+    ``merge`` takes the table so far, the rows of one snapshot and its stamp; ``start`` is the table before the first
+    one. The table is kept below a fresh folder together with the names of the snapshots it holds. ``merged`` is that folder of an
+    earlier run: its snapshots are not read again.
     """
-    landed = Landed(spark, root)
-    spark, raw = landed.spark, landed.order_extracts().select(*ORDER_COLUMNS)
-    work = new_work_dir(spark, "orders-current")
-    seen: set[str] = set()
-    current = raw.limit(0)
+    spark = raw.sparkSession
+    work = new_work_dir(spark, purpose)
+    current, seen = start, set()
     if merged is not None:
-        current = spark.read.schema(raw.schema).parquet(posixpath.join(merged, "orders"))
+        current = spark.read.schema(start.schema).parquet(posixpath.join(merged, "table"))
         names = spark.read.schema("snapshot_file string").parquet(posixpath.join(merged, "snapshots"))
         seen = {row["snapshot_file"] for row in names.collect()}
     files = snapshot_files(raw)
     for i, name in enumerate(f for f in files if f not in seen):
-        current = stored(upsert_latest_orders(current, raw.filter(F.col("snapshot_file") == name)), f"{work}/step-{i}")
-    current = stored(current, posixpath.join(work, "orders"))
+        step = merge(current, raw.filter(F.col("snapshot_file") == name), parse_snapshot_stamp(F.lit(name)))
+        current = stored(step, posixpath.join(work, f"step-{i}"))
+    current = stored(current, posixpath.join(work, "table"))
     stored(spark.createDataFrame([(f,) for f in {*files, *seen}], "snapshot_file string"), posixpath.join(work, "snapshots"))
     return current
 
 
+def merge_orders_latest_version(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
+    """Current state of every order over all landed orders snapshots (raw values, test rows kept).
+
+    Snapshots are merged one by one; see :func:`merge_snapshots` for ``merged``.
+    """
+    raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
+    merge = lambda current, rows, stamp: upsert_latest_orders(current, rows)
+    return merge_snapshots(raw, raw.limit(0), merge, "orders-current", merged)
+
+
 def incremental_orders_since(spark: SparkSession, root: str, high_water: datetime | str = "2026-03-22 00:00:00",
                              state_path: str | None = None) -> DataFrame:
     """Orders changed strictly after the high-water mark (UTC), one newest version each, with the
@@ -109,60 +121,57 @@ def _numbered_snapshots(df: DataFrame) -> DataFrame:
     return valid.withColumn("idx", F.row_number().over(Window.orderBy("stamp", "snapshot_file")))
 
 
-def _runs(per_snapshot: DataFrame, key: str, value: str, catalogue: DataFrame, carry: list[str]) -> DataFrame:
-    """Maximal runs of consecutive snapshots with equal ``value`` per ``key``.
+def advance_history(history: DataFrame, snapshot: DataFrame, value: str, stamp: Column) -> DataFrame:
+    """Merge the snapshot taken at ``stamp`` into a history of validity periods.
 
-    ``per_snapshot`` has one row per key and snapshot (with ``idx``). Output: key, value, carry
-    columns of the run's first row, ``valid_from``, ``valid_to``, ``is_current``.
+    Both start with the same columns: the key, which a snapshot holds once, ``value`` and what is taken over from the row
+    that begins a period. An open period ends when the snapshot shows another value or lacks the key.
+    Snapshots have to come in the order of their stamps; after one that arrives late, rebuild the history.
     """
-    w = Window.partitionBy(key).orderBy("idx")
-    flagged = per_snapshot.withColumn(
-        "_new",
-        (F.lag("idx").over(w).isNull() | (F.lag("idx").over(w) != F.col("idx") - 1) | (F.lag(value).over(w) != F.col(value))
-         | (F.lag(value).over(w).isNull() != F.col(value).isNull())).cast("int"),
-    )
-    runs = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    grouped = runs.groupBy(key, "_run").agg(
-        F.min("idx").alias("_first"), F.max("idx").alias("_last"),
-        F.min_by(F.struct(value, *carry), F.col("idx")).alias("_v"),
-    )
-    # The catalogue has one row per snapshot file; adaptive execution measures it and
-    # broadcasts it when it is under the broadcast threshold.
-    stamps = catalogue.select("idx", "stamp")
-    out = (
-        grouped.join(stamps.withColumnRenamed("idx", "_first").withColumnRenamed("stamp", "valid_from"), on="_first")
-        .join(stamps.withColumnRenamed("stamp", "valid_to").withColumn("_last", F.col("idx") - 1).drop("idx"), on="_last", how="left")
-    )
-    # A run has no following snapshot exactly when it reaches the newest one.
-    return out.select(
-        key, *[F.col(f"_v.{c}").alias(c) for c in [value, *carry]], "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    key = snapshot.columns[0]
+    begun = [stamp.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current")]
+    new = snapshot.select(F.col(key).alias("_key"), F.struct(*snapshot.columns, *begun).alias("_new"))
+    old = history.filter("is_current").select(F.col(key).alias("_key"), F.struct(*history.columns).alias("_old"))
+    goes_on = F.col("_old").isNotNull() & F.col("_new").isNotNull() & F.col(f"_old.{value}").eqNullSafe(F.col(f"_new.{value}"))
+    ended = F.col("_old").withField("valid_to", stamp).withField("is_current", F.lit(False))
+    rows = F.when(goes_on, F.array("_old")).otherwise(
+        F.array_compact(F.array(F.when(F.col("_old").isNotNull(), ended), F.col("_new")))
     )
+    return history.filter("NOT is_current").unionByName(old.join(new, "_key", "full").select(F.inline(rows)))
 
 
-def order_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """Slowly changing history of each order's canonical status across stamped snapshots."""
-    raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
-    catalogue = _numbered_snapshots(raw)
-    stamped = raw.join(catalogue.select("snapshot_file", "idx"), on="snapshot_file")
-    one = dedup_by_key(stamped, ["order_id", "snapshot_file"], [F.col("updated_at").desc_nulls_last()])
-    kept = one.filter(F.col("status").isNotNull() & ~is_test_status("status")).select(
-        "order_id", "idx", canonical_order_status("status").alias("status")
-    )
-    hist = _runs(kept, "order_id", "status", catalogue, [])
-    return hist.select("order_id", "status", "valid_from", "valid_to", "is_current")
+def _stamped(raw: DataFrame) -> DataFrame:
+    return raw.filter(parse_snapshot_stamp("snapshot_file").isNotNull())
 
 
-def inventory_stock_history(spark: SparkSession, root: str) -> DataFrame:
-    """Slowly changing history of each inventory document's filled stock level."""
-    raw = Landed(spark, root).stock_docs()
-    catalogue = _numbered_snapshots(raw)
-    stamped = raw.join(catalogue.select("snapshot_file", "idx"), on="snapshot_file")
-    per_doc = stamped.groupBy(F.col("_id").alias("doc_id"), "idx").agg(
-        F.min_by(F.struct(fill_stock("stock_level").alias("stock"), "item_id", "warehouse"), fill_stock("stock_level")).alias("_r")
-    ).select("doc_id", "idx", "_r.stock", "_r.item_id", "_r.warehouse")
-    hist = _runs(per_doc, "doc_id", "stock", catalogue, ["item_id", "warehouse"])
-    return hist.select("doc_id", "item_id", "warehouse", "stock", "valid_from", "valid_to", "is_current")
+PERIOD_COLUMNS = "valid_from timestamp, valid_to timestamp, is_current boolean"
+
+
+def order_status_history(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
+    """Slowly changing history of each order's canonical status, advanced by one stamped snapshot at a time."""
+    raw = _stamped(Landed(spark, root).order_extracts().select(*ORDER_COLUMNS))
+
+    def merge(history: DataFrame, rows: DataFrame, stamp: Column) -> DataFrame:
+        one = dedup_by_key(rows, ["order_id"], [F.col("updated_at").desc_nulls_last()])
+        kept = one.filter(F.col("status").isNotNull() & ~is_test_status("status"))
+        return advance_history(history, kept.select("order_id", canonical_order_status("status").alias("status")), "status", stamp)
+
+    start = spark.createDataFrame([], f"order_id bigint, status string, {PERIOD_COLUMNS}")
+    return merge_snapshots(raw, start, merge, "order-history", merged)
+
+
+def inventory_stock_history(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
+    """Slowly changing history of each document's filled stock level, advanced by one stamped export at a time."""
+    raw = _stamped(Landed(spark, root).stock_docs())
+
+    def merge(history: DataFrame, rows: DataFrame, stamp: Column) -> DataFrame:
+        stock = fill_stock("stock_level")
+        lowest = F.min_by(F.struct("item_id", "warehouse", stock.alias("stock")), stock)
+        docs = rows.groupBy(F.col("_id").alias("doc_id")).agg(lowest.alias("_r")).select("doc_id", "_r.*")
+        return advance_history(history, docs, "stock", stamp)
+
+    start = spark.createDataFrame([], f"doc_id string, item_id bigint, warehouse string, stock int, {PERIOD_COLUMNS}")
+    return merge_snapshots(raw, start, merge, "stock-history", merged)
 
 
 def inventory_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -192,19 +201,16 @@ def inventory_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def inventory_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One row per document from the newest export holding it; documents absent from the
-    newest export are marked deleted, not removed."""
-    raw = Landed(spark, root).stock_docs().withColumn("_stamp", parse_snapshot_stamp("snapshot_file"))
-    stamped = raw.filter(F.col("_stamp").isNotNull())
+def inventory_current_state(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
+    """One row per document from the newest stamped export holding it; documents absent from the newest export are
+    marked deleted, not removed. Exports are merged one by one; see :func:`merge_snapshots` for ``merged``."""
     cols = ["item_id", "name", "category", "warehouse", "stock_level", "last_update", "supplier"]
-    order = [F.col("_stamp").desc(), F.col("snapshot_file").desc(), F.col("stock_level").asc_nulls_last(), *asc_all(cols)]
-    latest = dedup_by_key(stamped.select(F.col("_id").alias("doc_id"), *cols, "snapshot_file", "_stamp"), ["doc_id"], order)
-    newest = choose_latest_snapshot(stamped).snapshot_file
-    marked = latest.withColumn("_newest", F.lit(newest))
-    return marked.select(
-        "doc_id", *cols, "snapshot_file", (F.col("snapshot_file") != F.col("_newest")).alias("is_deleted")
-    )
+    raw = _stamped(Landed(spark, root).stock_docs()).select(F.col("_id").alias("doc_id"), *cols, "snapshot_file")
+    order = [*newest_first(), F.col("stock_level").asc_nulls_last(), *asc_all(cols)]
+    merge = lambda current, rows, stamp: dedup_by_key(current.unionByName(rows), ["doc_id"], order)
+    latest = merge_snapshots(raw, raw.limit(0), merge, "inventory-current", merged)
+    newest = F.lit(choose_latest_snapshot(raw).snapshot_file)
+    return latest.select("doc_id", *cols, "snapshot_file", (F.col("snapshot_file") != newest).alias("is_deleted"))
 
 
 # DuckDB SQL for the current state of every order across all landed orders snapshots.

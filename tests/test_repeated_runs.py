@@ -54,6 +54,26 @@ def test_merging_new_snapshots_equals_merging_all(spark, tmp_path, monkeypatch):
     assert {(r.order_id, r.warehouse) for r in whole} == {(1, "b"), (2, "a"), (3, "b")}
 
 
+def test_histories_advance_snapshot_by_snapshot(spark, data_dir, tmp_path, monkeypatch):
+    places = []
+
+    def kept(spark, purpose):
+        places.append(new_work_dir(spark, purpose))
+        return places[-1]
+
+    monkeypatch.setattr(histories, "new_work_dir", kept)
+    full = os.path.join(data_dir, "sf0.001")
+    for name, job in (("order_extracts", histories.order_status_history), ("stock_docs", histories.inventory_stock_history),
+                      ("stock_docs", histories.inventory_current_state)):
+        raw = spark.read.parquet(os.path.join(full, f"{name}.parquet"))
+        early = sorted({r.snapshot_file for r in raw.select("snapshot_file").collect()})[:2]
+        part = str(tmp_path / job.__name__)
+        raw.filter(F.col("snapshot_file").isin(early)).write.parquet(os.path.join(part, f"{name}.parquet"))
+        job(spark, part)
+        step, whole = job(spark, full, merged=places[-1]).collect(), job(spark, full).collect()
+        assert sorted(map(str, step)) == sorted(map(str, whole)) and whole
+
+
 def test_appending_after_an_empty_batch(spark, tmp_path):
     rows = spark.createDataFrame([("m1", "2026-03-01"), ("m2", "2026-03-02")], "message_id string, day string")
     rows = rows.withColumn("event_date", F.to_date("day"))
