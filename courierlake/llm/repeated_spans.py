@@ -228,7 +228,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     single = later.select("doc_id", "start").unionByName(
         inside.select("doc_id", (F.col("start") + F.col("i")).alias("start"))
     )
-    return whole.unionByName(single.select("doc_id", "start", (F.col("start") + length).alias("end")))
+    ranges = whole.unionByName(single.select("doc_id", "start", (F.col("start") + length).alias("end")))
+    return staged(ranges, "repeated-ranges")
 
 
 def cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
