@@ -152,20 +152,21 @@ def link_quotes(
 
 def thread_roots(answers: DataFrame) -> DataFrame:
     """``root`` and ``depth`` of every message that answers another one (``conversation``, ``sent``, ``answers``)."""
-    pointers = staged(
+    columns = ["conversation", "sent", "root", "depth"]
+    moving = staged(
         answers.select("conversation", "sent", F.col("answers").alias("root"), F.lit(1).cast("long").alias("depth")),
         "thread-pointers",
     )
+    arrived = moving.limit(0)
     while True:
-        onward = pointers.select(
+        onward = arrived.unionByName(moving).select(
             "conversation", F.col("sent").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")
         )
-        moved = staged(pointers.join(onward, ["conversation", "root"], "left"), "thread-pointers")
-        if moved.filter("next IS NOT NULL").isEmpty():
-            return pointers
-        pointers = moved.select(
-            "conversation",
-            "sent",
-            F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+        moved = staged(moving.join(onward, ["conversation", "root"], "left"), "thread-pointers")
+        # What a pointer reaches without going on is a root; only the others take another step.
+        arrived = arrived.unionByName(moved.filter("next IS NULL").select(*columns))
+        moving = moved.filter("next IS NOT NULL").select(
+            "conversation", "sent", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth")
         )
+        if moving.isEmpty():
+            return arrived
