@@ -2,14 +2,19 @@
 
 Every document is measured (words, symbols, repeated lines, repeated phrases, capitals). Fixed base
 rules reject texts that are too short or mostly repetition. Each further rule rejects a document
-when one measure exceeds a cutoff. The cutoffs are not guessed: for every stratum (language) and
-every cutoff of a fixed grid, the labelled good documents that it would reject are counted, and an
-exact binomial test decides whether the true share of wrongly rejected good documents is below the
-allowed one. The strictest cutoff that passes is used; where none passes, the rule stays off.
+when one measure exceeds a cutoff. The cutoffs are not guessed: the labelled good documents that they
+would reject are counted per stratum (language), and an exact binomial test decides whether the true
+share of wrongly rejected good documents is below the allowed one.
 
-The tests share one error budget: ``confidence_error`` is divided by the number of all tests
-(Bonferroni), and ``false_rejection`` by the number of rules. With probability of at least
-``1 - confidence_error`` no stratum loses more than ``false_rejection`` of its good documents.
+All rules are tested together, against the whole allowed share, on a fixed ladder of cutoffs from lax
+to strict. The first step that fails ends the climb, so the steps need no correction for their number,
+and the error is divided only among the strata. With four languages, 88 good documents are enough.
+
+In some languages one measure does not fit (words are not separated, or very long) and would hold all
+rules back. A tenth of the error therefore goes to separate tests, in which each rule has its own part
+of the allowed share. A stratum uses whichever of the two ways leads to stricter cutoffs. With
+probability of at least ``1 - confidence_error`` no stratum loses more than ``false_rejection`` of its
+good documents.
 
 Everything runs as DataFrame expressions. Measuring is a projection of the scan; the only
 shuffles carry one row of numbers per labelled document and a few counts per stratum.
@@ -18,6 +23,8 @@ shuffles carry one row of numbers per labelled document and a few counts per str
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +35,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FALSE_REJECTION = 0.05
 CONFIDENCE_ERROR = 0.05
+# Part of the error that goes to the tests of all rules together; the rest is for separate tests.
+TOGETHER = 0.9
 
 # Candidate cutoffs per measure, fixed before any label is seen. A document fails above the cutoff.
 CUTOFF_GRID = {
@@ -168,9 +177,14 @@ def choose_cutoffs(
     ``labelled`` holds the measures of known good documents. An empty table gives no rows, and
     then no rule is active.
     """
+    ladder = range(max(map(len, CUTOFF_GRID.values())))
+    rejected_at = lambda step: reduce(
+        or_, (F.col(rule) > grid[min(step, len(grid) - 1)] for rule, grid in CUTOFF_GRID.items())
+    )
     strata = staged(
         labelled.groupBy(stratum).agg(
             F.count(F.lit(1)).alias("_good"),
+            *(F.count_if(rejected_at(step)).alias(f"together_{step}") for step in ladder),
             *(
                 F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}")
                 for rule, grid in CUTOFF_GRID.items()
@@ -179,23 +193,41 @@ def choose_cutoffs(
         ),
         "calibration-counts",
     )
-    tests = max(1, strata.count()) * sum(map(len, CUTOFF_GRID.values()))
-    rate = false_rejection / len(CUTOFF_GRID)
-    safe = {
-        rule: F.least(
-            F.lit(None).cast("double"),
-            *(
-                F.when(
-                    binomial_tail(F.col(f"{rule}_{i}"), F.col("_good"), rate)
-                    <= confidence_error / tests,
-                    F.lit(cut),
-                )
-                for i, cut in enumerate(grid)
-            ),
-        )
+    error = confidence_error / max(1, strata.count())
+
+    def strictest(name: str, steps: range, rate: float, allowed: float) -> Column:
+        """The strictest step that passes. Stricter ones reject more, so all laxer steps pass too."""
+        passes = lambda step: binomial_tail(F.col(f"{name}_{step}"), F.col("_good"), rate) <= allowed
+        return F.least(F.lit(None).cast("int"), *(F.when(passes(step), F.lit(step)) for step in steps))
+
+    rules = len(CUTOFF_GRID)
+    steps = strata.select(
+        stratum,
+        strictest("together", ladder, false_rejection, TOGETHER * error).alias("_together"),
+        *(
+            strictest(rule, range(len(grid)), false_rejection / rules, (1 - TOGETHER) * error / rules).alias(rule)
+            for rule, grid in CUTOFF_GRID.items()
+        ),
+    )
+    shared = {
+        rule: F.when(F.col("_together").isNotNull(), F.least("_together", F.lit(len(grid) - 1)))
         for rule, grid in CUTOFF_GRID.items()
     }
-    return strata.select(stratum, *(cut.alias(f"max_{rule}") for rule, cut in safe.items()))
+    # How far a way climbs: the steps of all rules, counted from no cutoff.
+    climbed = lambda at: sum(
+        F.when(at[rule].isNull(), 0).otherwise(len(grid) - at[rule]) for rule, grid in CUTOFF_GRID.items()
+    )
+    alone = {rule: F.col(rule) for rule in CUTOFF_GRID}
+    chosen = steps.withColumn("_joined", climbed(shared) >= climbed(alone))
+    return chosen.select(
+        stratum,
+        *(
+            F.get(F.array(*map(F.lit, grid)), F.when(F.col("_joined"), shared[rule]).otherwise(alone[rule])).alias(
+                f"max_{rule}"
+            )
+            for rule, grid in CUTOFF_GRID.items()
+        ),
+    )
 
 
 def judge(

@@ -66,6 +66,24 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark, documents):
     assert all(kept[i] for i, *_ in few)
 
 
+def test_ninety_good_documents_of_a_language_are_enough(spark, documents):
+    clean = " ".join(f"word{i}" for i in range(60))
+    noisy = " ".join(f"word{i}###" for i in range(60))
+    languages = ["de", "en", "es", "fr"]
+    good = [(1000 * k + i, clean + f" n{i}", lang) for k, lang in enumerate(languages) for i in range(90)]
+    bad = [(10_000 + k, noisy, lang) for k, lang in enumerate(languages)]
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good], "doc_id long, quality int")
+    kept = {r.doc_id for r in q.judge(documents(good + bad), labels).collect() if r.kept}
+    assert kept == {i for i, *_ in good}
+
+
+def test_a_measure_that_does_not_fit_a_language_leaves_the_other_rules_active(spark):
+    measured = spark.range(1500).select(F.lit("th").alias("lang"), *(F.lit(0.0).alias(m) for m in q.CUTOFF_GRID))
+    (row,) = q.choose_cutoffs(measured.withColumn("chars_per_word", F.lit(300.0)), "lang").collect()
+    assert row.max_chars_per_word is None
+    assert row.max_symbols_per_word == q.CUTOFF_GRID["symbols_per_word"][0]
+
+
 def test_empty_tables_and_extra_columns(spark, documents):
     labels = spark.createDataFrame([(None, 1), (7, None)], "doc_id long, quality int")
     assert q.judge(documents([]), labels).count() == 0
