@@ -105,3 +105,16 @@ def test_only_the_glitch_is_flagged(spark, monkeypatch):
     assert [r.message_id for r in flagged] == ["m09"]
     top = gps_reports.approx_top_pinging_couriers(spark, "").collect()
     assert [(r["rank"], r.courier_id, r.pings) for r in top] == [(1, "c", 20)]
+
+
+def test_glitches_in_hours_with_few_pings_are_judged_by_the_nearest_hours(spark, monkeypatch):
+    # Made-up track: one glitch alone in its hour, and one beside a single normal ping.
+    times = [f"10:{m}0" for m in range(6)] + ["11:30"] + [f"12:{m}0" for m in range(3)] + ["14:10", "14:20"]
+    times += [f"15:{m}0" for m in range(3)]
+    track = [(t, "c", f"2026-03-01 {t}:00", 54.0 if t in ("11:30", "14:20") else 44.0, 20.0) for t in times]
+    pings = spark.createDataFrame(track, "message_id string, courier_id string, t string, lat double, lon double")
+    monkeypatch.setattr(Landed, "__init__", lambda self, spark, root: None)
+    monkeypatch.setattr(Landed, "valid_pings", lambda self: pings.withColumn("event_time", F.to_timestamp("t")))
+    scored = gps_reports.gps_anomaly_scoring(spark, "").collect()
+    assert sorted(r.message_id for r in scored) == sorted(times)
+    assert sorted(r.message_id for r in scored if r.is_glitch) == ["11:30", "14:20"]
