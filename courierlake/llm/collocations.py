@@ -17,6 +17,7 @@ Scores, cuts and contained phrases are joins and aggregations over the frequent
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,12 @@ MIN_COUNT = 30
 SHARDS = 4
 TOP = 2000
 BITMAP_BITS = 1 << 27
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
+# Phrases that a task adds up before it passes them on.
+MAX_WAITING = 3_000_000
+MAX_PHRASES = 500_000
+# Text whose phrases are added up at once.
+BUCKET_BYTES = 1 << 25
 
 # Lower-case A-Z; the characters .,;:!? and all line breaks end a piece, a tab separates words.
 _BYTES = bytearray(range(256))
@@ -126,7 +132,7 @@ def block_of(texts: list[tuple[bytes, int]], salts: list[int], tables: dict, has
     salt = np.array(salts, np.int64).view(U64)[owner]
     for base, inverse in list(zip(BASES, INVERSES))[:hashes]:
         if len(tables.get(base, ())) <= len(data):
-            size = max(len(data) + 1, BLOCK_BYTES * 5 // 2)
+            size = max(len(data) + 1, BLOCK_BYTES * 2)
             tables[base], tables[inverse] = powers(base, size), powers(inverse, size)
         sums = np.zeros(len(data) + 1, U64)
         np.cumsum((chars.astype(U64) + U64(1)) * tables[base][: len(data)], out=sums[1:])
@@ -158,14 +164,43 @@ def known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[(bit >> U64(3)).astype(np.int64)] >> (bit & U64(7)).astype(np.uint8)) & 1 == 1
 
 
-def shard_frequent(texts: DataFrame, bitmap, sizes: tuple[int, ...], support: int) -> DataFrame:
+def added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts."""
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key, kind="stable")
+    key, count = key[order], count[order]
+    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    return key[heads], np.add.reduceat(count, heads) if len(heads) else count
+
+
+def packed(shard: int, keys: np.ndarray, counts: np.ndarray, bucket_bits: int) -> pa.RecordBatch:
+    """Sorted keys and their counts as one row per range of keys."""
+    buckets = (keys >> U64(64 - bucket_bits)).astype(np.int64)
+    heads = np.flatnonzero(np.diff(buckets, prepend=-1))
+    ranges = list(zip(heads.tolist(), np.append(heads[1:], len(keys)).tolist()))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(buckets[heads]),
+            pa.array([shard] * len(ranges), pa.int32()),
+            pa.array([keys[a:b].tobytes() for a, b in ranges], pa.binary()),
+            pa.array([counts[a:b].tobytes() for a, b in ranges], pa.binary()),
+        ],
+        ["bucket", "shard", "keys", "counts"],
+    )
+
+
+def shard_frequent(
+    texts: DataFrame, bitmap, sizes: tuple[int, ...], support: int, bucket_bits: int
+) -> DataFrame:
     """Hashes (``key``) of the phrases of given sizes that reach ``support`` in any shard.
 
-    With a bitmap, only phrases whose pairs are all in it are counted.
+    With a bitmap, only phrases whose pairs are all in it are counted. Tasks add up their counts and pass
+    them on as arrays, one for each range of hashes; the ranges are then added up one by one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
+        keys, counts, waiting = [], [], 0
         for block, _ in blocks(batches):
             found = []
             if bitmap is not None:
@@ -173,20 +208,35 @@ def shard_frequent(texts: DataFrame, bitmap, sizes: tuple[int, ...], support: in
                 good = np.zeros(len(block.starts), bool)
                 good[first[known(pairs, bitmap.value)]] = True
             for size in sizes:
-                first, (keys,) = block.phrases(size)
+                first, (hashes,) = block.phrases(size)
                 if bitmap is not None:
-                    keep = np.logical_and.reduce([good[first + step] for step in range(size - 1)])
-                    keys = keys[keep]
-                found.append(keys)
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            shards = np.full(len(keys), shard, np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards), pa.array(keys.view(np.int64)), pa.array(counts)], ["shard", "key", "hits"]
-            )
-
-    counted = texts.mapInArrow(run, "shard int, key long, hits long")
-    frequent = counted.groupBy("shard", "key").agg(F.sum("hits").alias("hits")).filter(F.col("hits") >= support)
-    return frequent.select("key").distinct()
+                    hashes = hashes[np.logical_and.reduce([good[first + step] for step in range(size - 1)])]
+                found.append(hashes)
+            once, hits = np.unique(np.concatenate(found), return_counts=True)
+            keys.append(once)
+            counts.append(hits)
+            waiting += len(once)
+            if waiting > MAX_WAITING:
+                key, count = added_up(keys, counts)
+                keys, counts, waiting = [key], [count], len(key)
+                if waiting > MAX_WAITING // 2:
+                    yield packed(shard, key, count, bucket_bits)
+                    keys, counts, waiting = [], [], 0
+        if waiting:
+            yield packed(shard, *added_up(keys, counts), bucket_bits)
+
+    def frequent(rows: pa.Table) -> pa.Table:
+        shards, keep = np.asarray(rows["shard"]), []
+        keys = [np.frombuffer(value, U64) for value in rows["keys"].to_pylist()]
+        counts = [np.frombuffer(value, np.int64) for value in rows["counts"].to_pylist()]
+        for shard in np.unique(shards):
+            own = np.flatnonzero(shards == shard)
+            key, hits = added_up([keys[i] for i in own], [counts[i] for i in own])
+            keep.append(key[hits >= support])
+        return pa.table({"key": np.unique(np.concatenate(keep)).view(np.int64)})
+
+    ranges = texts.mapInArrow(run, "bucket long, shard int, keys binary, counts binary")
+    return ranges.groupBy("bucket").applyInArrow(frequent, "key long")
 
 
 def bitmap_of(keys: DataFrame):
@@ -207,34 +257,44 @@ def count_known(texts: DataFrame, bitmap) -> DataFrame:
     One row per language with zero ``words`` counts all its words.
     """
 
+    def rows(counts: dict) -> pa.RecordBatch:
+        langs, sizes, phrases = zip(*counts)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(langs, pa.string()),
+                pa.array(phrases, pa.binary()),
+                pa.array(sizes, pa.int32()),
+                pa.array(counts.values(), pa.int64()),
+            ],
+            ["lang", "phrase", "words", "hits"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for block, langs in blocks(batches, hashes=2):
-            totals = np.bincount(block.owner[block.fresh], minlength=len(langs))
-            rows = [langs, [b""] * len(langs), [0] * len(langs), totals.tolist()]
+            for lang, total in zip(langs, np.bincount(block.owner[block.fresh], minlength=len(langs)).tolist()):
+                counts[lang, 0, b""] += total
             for size in range(1, MAX_WORDS + 1):
                 first, (keys, checks) = block.phrases(size)
                 keep = known(keys, bitmap.value)
                 first, keys, checks = first[keep], keys[keep], checks[keep]
-                if not len(first):
-                    continue
                 order = np.argsort(keys)
                 keys, checks = keys[order], checks[order]
-                heads = np.flatnonzero(
-                    np.concatenate([[True], (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])])
-                )
+                changes = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
+                heads = np.flatnonzero(np.concatenate([[True], changes])[: len(keys)])
                 at = first[order[heads]]
+                hits = np.diff(heads, append=len(keys)).tolist()
                 spans = zip(block.starts[at].tolist(), block.ends[at + size - 1].tolist())
-                phrases = [block.data[a:b] for a, b in spans]
-                if size > 1:
-                    phrases = [b" ".join(p.split()) if b"  " in p else p for p in phrases]
-                rows[0] = rows[0] + [langs[i] for i in block.owner[at].tolist()]
-                rows[1] += phrases
-                rows[2] += [size] * len(at)
-                rows[3] += np.diff(heads, append=len(keys)).tolist()
-            types = [pa.string(), pa.binary(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(rows, types)], ["lang", "phrase", "words", "hits"]
-            )
+                for owner, (a, b), number in zip(block.owner[at].tolist(), spans, hits):
+                    phrase = block.data[a:b]
+                    if b"  " in phrase:
+                        phrase = b" ".join(phrase.split())
+                    counts[langs[owner], size, phrase] += number
+            if len(counts) > MAX_PHRASES:
+                yield rows(counts)
+                counts = Counter()
+        if counts:
+            yield rows(counts)
 
     counted = texts.mapInArrow(run, "lang string, phrase binary, words int, hits long")
     return counted.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(
@@ -255,8 +315,10 @@ def frequent_phrases(
         named.alias("lang"), F.xxhash64(named).alias("salt"), text_or_empty(text).cast("binary").alias("text")
     )
     support = -(-min_count // SHARDS)
-    short = staged(shard_frequent(texts, None, (1, 2), support), "frequent-pairs")
-    long = staged(shard_frequent(texts, bitmap_of(short), (3, 4), support), "frequent-phrases")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = max(size // BUCKET_BYTES, 32).bit_length()
+    short = staged(shard_frequent(texts, None, (1, 2), support, bucket_bits), "frequent-pairs")
+    long = staged(shard_frequent(texts, bitmap_of(short), (3, 4), support, bucket_bits), "frequent-phrases")
     counted = count_known(texts, bitmap_of(short.unionByName(long)))
     return staged(counted.filter((F.col("hits") >= min_count) | (F.col("words") == 0)), "phrase-counts")
 
