@@ -36,8 +36,8 @@ TOP = 2000
 BITMAP_BITS = 1 << 27
 BLOCK_BYTES = 1 << 20
 # Phrases that a task adds up before it passes them on.
-MAX_WAITING = 3_000_000
-MAX_PHRASES = 500_000
+MAX_WAITING = 1_000_000
+MAX_PHRASES = 200_000
 # Text whose phrases are added up at once.
 BUCKET_BYTES = 1 << 25
 
