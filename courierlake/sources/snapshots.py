@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierlake.functions.time import parse_snapshot_stamp
+from courierlake.sources.csv_blocks import BLOCK_BYTES, read_csv_blocks
 
 
 class NoSnapshotError(RuntimeError):
@@ -160,9 +161,25 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
     Every column is read as text and converted with ``try_cast``, so a field that does not
     parse becomes null instead of failing the job. Integers written as ``5.0`` are accepted.
-    A column missing from the file is a typed null. Empty strings and nulls stay distinct.
+    A column missing from the file is a typed null. Empty strings and nulls stay distinct. Files above
+    the size of a block are read by many tasks at once.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    if largest_file(spark, path) > BLOCK_BYTES:
+        raw = read_csv_blocks(spark, path, BLOCK_BYTES, emptyValue=EMPTY_MARKER)
+    else:
+        raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return typed_columns(raw, schema)
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file at ``path``, a file or a folder of files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((status.getLen() for status in fs.listStatus(hpath)), default=0)
+
+
+def typed_columns(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` taken by name from a table of texts; what does not parse becomes null."""
     present = set(raw.columns)
     cols = []
     for f in schema.fields:

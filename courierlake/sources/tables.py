@@ -10,6 +10,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courierlake.sources.csv_blocks import read_csv_blocks, with_inferred_types
+
 ORDER_EXTRACTS = "order_extracts"
 STOCK_DOCS = "stock_docs"
 STATUS_FEED = "status_feed"
@@ -84,6 +86,6 @@ def read_documents(spark: SparkSession, path: str, fmt: str = "json", schema=Non
 
 
 def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
-    """A CSV scan with header names and inferred column types (one extra pass over the data to
-    infer them; prefer a declared schema for large inputs)."""
-    return spark.read.options(header="true", inferSchema="true", escape='"', **options).csv(path)
+    """A CSV scan with header names and inferred column types. Fields may hold line breaks, and large
+    files are read by many tasks. One extra pass infers the types; prefer a declared schema for large inputs."""
+    return with_inferred_types(read_csv_blocks(spark, path, **options))
