@@ -28,11 +28,16 @@ from courierlake.llm.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-# Words remembered per Python worker, and characters of text worked on at once.
+# What a Python worker remembers: so many words, with so many characters in all. Longer pieces of text,
+# such as long runs without a space, are counted and forgotten.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_CHARS = 8_000_000
+LONG_PIECE = 60
+# Characters of text worked on at once.
 BLOCK_CHARS = 2_000_000
 
 _SPACE_INSIDE_BLANKS = re.compile(r"\s (?!\S)")
+_WORD_SPACE = re.compile(r" (?=\S)")
 _NONE = np.int64(1) << 40
 
 
@@ -45,14 +50,12 @@ def pieces(text: str) -> list[str]:
     """Cut a text before its spaces into pieces that can be encoded one by one.
 
     Byte-level vocabularies start a new word at a space after any other character, and let a
-    run of blanks end one character before the next word. So a space can start a piece unless it
-    stands inside or at the end of a longer run of blanks; such texts stay whole.
+    run of blanks end one character before the next word. So every space before a word starts a piece, and
+    the other blanks of a run stay with the piece before.
     """
     if not text:
         return []
-    if _SPACE_INSIDE_BLANKS.search(text):
-        return [text]
-    first, *rest = text.split(" ")
+    first, *rest = _WORD_SPACE.split(text) if _SPACE_INSIDE_BLANKS.search(text) else text.split(" ")
     spaced = [" " + piece for piece in rest]
     return [first, *spaced] if first else spaced
 
@@ -143,6 +146,7 @@ class TokenCounter:
         special = [token["content"] for token in model["added_tokens"] if token["special"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.known: dict[str, int] = {}
+        self.chars = 0
 
     def _learn(self, new: list[str]) -> None:
         words: dict[str, int] = {}
@@ -159,13 +163,19 @@ class TokenCounter:
             cut.append([piece for part in parts for piece in pieces(part)])
             specials.append(len(parts) - 1)
         new = {piece for own in cut for piece in own if piece not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
+        if len(self.known) + len(new) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
+            self.known, self.chars = {}, 0
             new = {piece for own in cut for piece in own}
         if new:
             self._learn(list(new))
         known = self.known.__getitem__
-        return [sum(map(known, own)) + n for own, n in zip(cut, specials)]
+        counts = [sum(map(known, own)) + n for own, n in zip(cut, specials)]
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del self.known[piece]
+            else:
+                self.chars += len(piece)
+        return counts
 
     def count(self, texts: Iterator[str | None]) -> list[int]:
         """Tokens per text; null and empty texts have none."""

@@ -42,3 +42,13 @@ def test_pieces_rebuild_the_text():
 
 def test_empty_table(documents):
     assert t.count_tokens(documents([])).count() == 0
+
+
+def test_memory_stays_small_on_indented_texts(library):
+    rng = random.Random(9)
+    line = lambda: "    " * rng.randrange(4) + f"value_{rng.randrange(10**9)} = call({rng.random()})  # note"
+    texts = ["\n".join(line() for _ in range(60)) for _ in range(200)] + ["x" * 100_000 + str(i) for i in range(3)]
+    counter = t.TokenCounter(t.vocabulary_path())
+    assert counter.count(texts) == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert max(map(len, counter.known)) <= t.LONG_PIECE
+    assert sum(map(len, counter.known)) == counter.chars <= t.REMEMBERED_CHARS + t.BLOCK_CHARS
