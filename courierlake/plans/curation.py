@@ -22,6 +22,7 @@ from courierlake.functions.time import parse_day_first_ts, parse_event_ts, parse
 from courierlake.functions.values import fill_stock, order_value, stock_alert, valid_coordinates
 from courierlake.operators.dedup import dedup_by_key, exclude_test_orders
 from courierlake.operators.joins import attach_courier_status, keep_known_orders
+from courierlake.sources.versions import VersionedTables
 
 ORDER_COLUMNS = (
     "order_id", "customer_ref", "item_id", "warehouse", "quantity", "price",
@@ -93,45 +94,66 @@ def _write_and_count(spark: SparkSession, df: DataFrame, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+# Names under which the curated tables are published, in the order they are built.
+ORDERS, INVENTORY, STATUS_EVENTS, GPS_EVENTS = CURATED_TABLES = (
+    "orders_transformed", "inventory_transformed", "status_events_transformed", "gps_events_transformed",
+)
+
+
+def write_curated(
+    spark: SparkSession, folder: str, orders: DataFrame, stock: DataFrame, status: DataFrame, pings: DataFrame
+) -> dict[str, tuple[str, int]]:
+    """Write the four curated tables below ``folder``; returns the path and the rows of each.
+
+    Takes raw orders and inventory rows and accepted events. Status events read the written orders, and
+    GPS events the written status events.
+    """
+    written: dict[str, tuple[str, int]] = {}
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        path = posixpath.join(folder, name)
+        written[name] = path, _write_and_count(spark, table, path)
+        return spark.read.parquet(path)
+
+    curated = write(ORDERS, curate_orders(orders))
+    write(INVENTORY, curate_inventory(stock))
+    events = write(STATUS_EVENTS, curate_status_events(status, curated))
+    write(GPS_EVENTS, curate_gps_events(pings, events))
+    return written
+
+
 def refresh_curated_tables(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
     """Rebuild the four curated tables from the newest landed data and report row counts.
 
-    Order of work: orders, inventory, status events (reading curated orders back), GPS events
-    (reading curated status back). Accepted feed events are staged as tables first and read
-    back as the inputs of their curation. Each table is replaced in full and every count is
-    taken from a written table. Returns ``stage, rows`` for nine stages.
+    Accepted feed events are stored first and read back as the inputs of their curation. All four tables are
+    published together as the next version of the warehouse (:mod:`courierlake.sources.versions`), so readers
+    keep the complete old set until then, also when the refresh fails midway. Every count is taken
+    from a written table. Returns ``stage, rows`` for nine stages.
     """
     from courierlake.plans.landed import Landed
 
     landed = Landed(spark, landing_root)
     spark = landed.spark
-    names = ("orders", "inventory", "status_accepted", "status_events", "gps_accepted", "gps_events")
-    paths = {t: posixpath.join(warehouse_root, t) for t in names}
-    counts: dict[str, int] = {}
-
+    warehouse = VersionedTables(spark, warehouse_root)
+    folder = warehouse.new_run()
     order_snap, order_rows = landed.latest_orders()
-    counts["orders_loaded"] = order_snap.rows
-    counts["orders_curated"] = _write_and_count(spark, curate_orders(order_rows), paths["orders"])
-
-    inv_snap, inv_rows = landed.latest_inventory()
-    counts["inventory_loaded"] = inv_snap.rows
-    counts["inventory_curated"] = _write_and_count(spark, curate_inventory(inv_rows), paths["inventory"])
-
-    counts["status_loaded"] = _write_and_count(spark, landed.accepted_status(), paths["status_accepted"])
-    status = curate_status_events(spark.read.parquet(paths["status_accepted"]), spark.read.parquet(paths["orders"]))
-    counts["status_curated"] = _write_and_count(spark, status, paths["status_events"])
-
-    counts["gps_loaded"] = _write_and_count(spark, landed.accepted_gps(), paths["gps_accepted"])
-    accepted_pings = spark.read.parquet(paths["gps_accepted"])
-    counts["gps_valid"] = accepted_pings.filter(valid_coordinates("lat", "lon")).count()
-    gps = curate_gps_events(accepted_pings, spark.read.parquet(paths["status_events"]))
-    counts["gps_curated"] = _write_and_count(spark, gps, paths["gps_events"])
-
-    order = [
-        "orders_loaded", "orders_curated", "inventory_loaded", "inventory_curated",
-        "status_loaded", "status_curated", "gps_loaded", "gps_valid", "gps_curated",
+    stock_snap, stock_rows = landed.latest_inventory()
+    accepted = {}
+    for feed, events in (("status", landed.accepted_status()), ("gps", landed.accepted_gps())):
+        path = posixpath.join(folder, f"{feed}_accepted")
+        accepted[feed] = _write_and_count(spark, events, path), spark.read.parquet(path)
+    (status_rows, status), (gps_rows, pings) = accepted["status"], accepted["gps"]
+
+    written = write_curated(spark, folder, order_rows, stock_rows, status, pings)
+    warehouse.publish({name: path for name, (path, _) in written.items()}, order_snap.snapshot_file)
+    counts = [
+        ("orders_loaded", order_snap.rows), ("orders_curated", written[ORDERS][1]),
+        ("inventory_loaded", stock_snap.rows), ("inventory_curated", written[INVENTORY][1]),
+        ("status_loaded", status_rows), ("status_curated", written[STATUS_EVENTS][1]),
+        ("gps_loaded", gps_rows), ("gps_valid", pings.filter(valid_coordinates("lat", "lon")).count()),
+        ("gps_curated", written[GPS_EVENTS][1]),
     ]
-    return spark.createDataFrame([(s, counts[s]) for s in order], "stage string, rows bigint")
+    return spark.createDataFrame(counts, "stage string, rows bigint")
 
 
 # DuckDB SQL computing the curated orders over the raw ``order_extracts`` table (session time

@@ -81,8 +81,11 @@ class Landed:
         return feeds.accepted_events(feeds.first_delivery(self.status_bus()), feeds.FEED_STATUS, True)
 
     def gps_messages(self) -> DataFrame:
-        """Accepted GPS messages, one per message_id (first delivery), with bus columns."""
-        return feeds.accepted_events(feeds.first_delivery(self.gps_bus()), feeds.FEED_GPS, True)
+        """Accepted GPS messages, one per message_id (its first readable delivery), with bus columns.
+
+        A later delivery may be readable where the first was not, so payloads are decoded first.
+        """
+        return feeds.first_delivery(feeds.accepted_events(self.gps_bus(), feeds.FEED_GPS, True))
 
     def valid_pings(self) -> DataFrame:
         """Deduplicated pings with valid coordinates, a courier and a readable time:
