@@ -34,12 +34,12 @@ MIN_COUNT = 30
 SHARDS = 4
 TOP = 2000
 BITMAP_BITS = 1 << 27
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 # Phrases that a task adds up before it passes them on.
-MAX_WAITING = 1_000_000
-MAX_PHRASES = 200_000
+MAX_WAITING = 600_000
+MAX_PHRASES = 100_000
 # Text whose phrases are added up at once.
-BUCKET_BYTES = 1 << 25
+BUCKET_BYTES = 1 << 23
 
 # Lower-case A-Z; the characters .,;:!? and all line breaks end a piece, a tab separates words.
 _BYTES = bytearray(range(256))
@@ -145,8 +145,9 @@ def blocks(batches: Iterator[pa.RecordBatch], hashes: int = 1) -> Iterator[tuple
     """Blocks of a few megabytes from batches of ``lang``, ``salt``, ``text``, with the language per text."""
     texts, langs, salts, size, tables = [], [], [], 0, {}
     for batch in batches:
-        for lang, salt, text in zip(*(column.to_pylist() for column in batch.columns)):
-            for part, repeated in parts(text.translate(BYTES)):
+        for lang, salt, text in zip(*batch.columns):
+            lang, salt = lang.as_py(), salt.as_py()
+            for part, repeated in parts(text.as_py().translate(BYTES)):
                 texts.append((part, repeated))
                 langs.append(lang)
                 salts.append(salt)
