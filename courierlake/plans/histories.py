@@ -1,8 +1,8 @@
 """Current-state merges and slowly changing histories over the stamped snapshots.
 
 Snapshot recency is computed from each row's own ``snapshot_file`` (stamp, then name), so no
-catalogue join is needed to order versions. Current-state tables and histories are stored and take in one
-snapshot at a time, so a run reads only what has landed since the last one.
+catalogue join is needed to order versions. Current-state tables and histories are stored, and a run reads
+only what has landed since the last one. Snapshots may arrive in any order.
 """
 
 from __future__ import annotations
@@ -35,52 +35,82 @@ def newest_first(file_col: str = "snapshot_file") -> list[Column]:
     return [stamp.desc_nulls_last(), F.col(file_col).desc_nulls_last()]
 
 
-def upsert_latest_orders(current: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
-    """Merge a snapshot into a current-state orders table: per order, the row of the newest
-    snapshot, then the latest ``updated_at``. Merging the same snapshot again changes nothing,
-    and merging snapshots one by one equals merging them all at once."""
-    both = current.select(*ORDER_COLUMNS).unionByName(snapshot_rows.select(*ORDER_COLUMNS)).distinct()
-    return dedup_by_key(both, ["order_id"], newest_first() + [F.col("updated_at").desc_nulls_last()])
+def merge_latest(raw: DataFrame, key: str, order: list[Column], purpose: str, merged: str | None = None) -> DataFrame:
+    """The newest row of every ``key``, stored; all snapshots that are new are merged in one pass.
+
+    The table is kept below a fresh folder together with the names of the snapshots it holds. ``merged`` is that
+    folder of an earlier run: its snapshots are not read again. The order of arrival does not matter.
+    """
+    work, rows, seen = new_work_dir(raw.sparkSession, purpose), raw, []
+    if merged is not None:
+        seen = merged_snapshots(raw.sparkSession, merged)
+        current = raw.sparkSession.read.schema(raw.schema).parquet(posixpath.join(merged, "table"))
+        rows = current.unionByName(raw.filter(~F.col("snapshot_file").isin(seen)))
+    table = stored(dedup_by_key(rows, [key], order), posixpath.join(work, "table"))
+    names = [row["snapshot_file"] for row in raw.select("snapshot_file").distinct().collect()]
+    save_snapshots(raw.sparkSession, {*names, *seen}, work)
+    return table
 
 
-def snapshot_files(raw: DataFrame) -> list[str]:
-    """Names of the landed snapshots, oldest first (one small record per file)."""
-    files = raw.select("snapshot_file").distinct().orderBy(*newest_first()).collect()
-    return [row["snapshot_file"] for row in reversed(files)]
+def merged_snapshots(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the snapshots that a stored table holds."""
+    names = spark.read.schema("snapshot_file string").parquet(posixpath.join(folder, "snapshots"))
+    return [row["snapshot_file"] for row in names.collect()]
 
 
-def merge_snapshots(raw: DataFrame, start: DataFrame, merge: Callable[[DataFrame, DataFrame, Column], DataFrame], purpose: str,
-                    merged: str | None = None) -> DataFrame:
-    """Merge every snapshot in ``raw``, oldest first, into a stored table and return it.
+def save_snapshots(spark: SparkSession, names, folder: str) -> None:
+    stored(spark.createDataFrame([(name,) for name in names], "snapshot_file string"), posixpath.join(folder, "snapshots"))
 
-    ``merge`` takes the table so far, the rows of one snapshot and its stamp; ``start`` is the table before the first
-    one. The table is kept below a fresh folder together with the names of the snapshots it holds. ``merged`` is that folder of an
-    earlier run: its snapshots are not read again.
+
+def merge_history(
+    raw: DataFrame, start: DataFrame, merge: Callable[[DataFrame, DataFrame, Column], DataFrame], purpose: str, merged: str | None = None
+) -> DataFrame:
+    """Advance a stored history of validity periods by every stamped snapshot that it lacks, and return it.
+
+    ``merge`` takes the history so far, the rows of one snapshot and its stamp; ``start`` is the empty history.
+    ``merged`` is the folder of an earlier run. A snapshot that arrives late takes the history back to the
+    snapshot before it, and those after it are merged again, so any order of arrival gives the same periods. They
+    have to be landed still. Of snapshots with the same stamp the greatest name counts.
     """
     spark = raw.sparkSession
-    work = new_work_dir(spark, purpose)
-    current, seen = start, set()
-    if merged is not None:
-        current = spark.read.schema(start.schema).parquet(posixpath.join(merged, "table"))
-        names = spark.read.schema("snapshot_file string").parquet(posixpath.join(merged, "snapshots"))
-        seen = {row["snapshot_file"] for row in names.collect()}
-    files = snapshot_files(raw)
-    for i, name in enumerate(f for f in files if f not in seen):
+    work, current = new_work_dir(spark, purpose), start
+    seen = merged_snapshots(spark, merged) if merged is not None else []
+    landed = [row["snapshot_file"] for row in raw.select("snapshot_file").distinct().collect()]
+    names = spark.createDataFrame([(name,) for name in {*landed, *seen}], "snapshot_file string")
+    stamps = names.groupBy(parse_snapshot_stamp("snapshot_file").alias("stamp")).agg(F.max("snapshot_file").alias("name"))
+    files = [row["name"] for row in stamps.filter("stamp IS NOT NULL").orderBy("stamp").collect()]
+    # Snapshots up to the first one that the history lacks stay merged.
+    done = next((i for i, name in enumerate(files) if name not in seen), len(files))
+    if done:
+        history = spark.read.schema(start.schema).parquet(posixpath.join(merged, "table"))
+        current = history_at(history, parse_snapshot_stamp(F.lit(files[done - 1])))
+    missing = set(files[done:]) - set(landed)
+    if missing:
+        raise ValueError(f"snapshots needed to merge a late one are gone: {sorted(missing)}")
+    for i, name in enumerate(files[done:]):
         step = merge(current, raw.filter(F.col("snapshot_file") == name), parse_snapshot_stamp(F.lit(name)))
         current = stored(step, posixpath.join(work, f"step-{i}"))
     current = stored(current, posixpath.join(work, "table"))
-    stored(spark.createDataFrame([(f,) for f in {*files, *seen}], "snapshot_file string"), posixpath.join(work, "snapshots"))
+    save_snapshots(spark, files, work)
     return current
 
 
-def merge_orders_latest_version(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
-    """Current state of every order over all landed orders snapshots (raw values, test rows kept).
+def history_at(history: DataFrame, stamp: Column) -> DataFrame:
+    """The history as it was right after the snapshot taken at ``stamp``."""
+    going_on = F.col("valid_to").isNull() | (F.col("valid_to") > stamp)
+    return (
+        history.filter(F.col("valid_from") <= stamp)
+        .withColumn("is_current", going_on)
+        .withColumn("valid_to", F.when(~going_on, F.col("valid_to")))
+    )
 
-    Snapshots are merged one by one; see :func:`merge_snapshots` for ``merged``.
-    """
+
+def merge_orders_latest_version(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
+    """Current state of every order over all landed orders snapshots (raw values, test rows kept): the row of the
+    newest snapshot, then the latest ``updated_at``. See :func:`merge_latest` for ``merged``."""
     raw = Landed(spark, root).order_extracts().select(*ORDER_COLUMNS)
-    merge = lambda current, rows, stamp: upsert_latest_orders(current, rows)
-    return merge_snapshots(raw, raw.limit(0), merge, "orders-current", merged)
+    order = [*newest_first(), F.col("updated_at").desc_nulls_last()]
+    return merge_latest(raw, "order_id", order, "orders-current", merged)
 
 
 def incremental_orders_since(spark: SparkSession, root: str, high_water: datetime | str = "2026-03-22 00:00:00",
@@ -126,7 +156,7 @@ def advance_history(history: DataFrame, snapshot: DataFrame, value: str, stamp:
 
     Both start with the same columns: the key, which a snapshot holds once, ``value`` and what is taken over from the row
     that begins a period. An open period ends when the snapshot shows another value or lacks the key.
-    Snapshots have to come in the order of their stamps; after one that arrives late, rebuild the history.
+    Snapshots have to come in the order of their stamps; :func:`merge_history` sees to that.
     """
     key = snapshot.columns[0]
     begun = [stamp.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current")]
@@ -157,7 +187,7 @@ def order_status_history(spark: SparkSession, root: str, merged: str | None = No
         return advance_history(history, kept.select("order_id", canonical_order_status("status").alias("status")), "status", stamp)
 
     start = spark.createDataFrame([], f"order_id bigint, status string, {PERIOD_COLUMNS}")
-    return merge_snapshots(raw, start, merge, "order-history", merged)
+    return merge_history(raw, start, merge, "order-history", merged)
 
 
 def inventory_stock_history(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
@@ -166,12 +196,13 @@ def inventory_stock_history(spark: SparkSession, root: str, merged: str | None =
 
     def merge(history: DataFrame, rows: DataFrame, stamp: Column) -> DataFrame:
         stock = fill_stock("stock_level")
-        lowest = F.min_by(F.struct("item_id", "warehouse", stock.alias("stock")), stock)
-        docs = rows.groupBy(F.col("_id").alias("doc_id")).agg(lowest.alias("_r")).select("doc_id", "_r.*")
+        lowest = F.min(F.struct(stock.alias("stock"), "item_id", "warehouse"))
+        docs = rows.groupBy(F.col("_id").alias("doc_id")).agg(lowest.alias("_r"))
+        docs = docs.select("doc_id", "_r.item_id", "_r.warehouse", "_r.stock")
         return advance_history(history, docs, "stock", stamp)
 
     start = spark.createDataFrame([], f"doc_id string, item_id bigint, warehouse string, stock int, {PERIOD_COLUMNS}")
-    return merge_snapshots(raw, start, merge, "stock-history", merged)
+    return merge_history(raw, start, merge, "stock-history", merged)
 
 
 def inventory_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +234,11 @@ def inventory_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_current_state(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
     """One row per document from the newest stamped export holding it; documents absent from the newest export are
-    marked deleted, not removed. Exports are merged one by one; see :func:`merge_snapshots` for ``merged``."""
+    marked deleted, not removed. See :func:`merge_latest` for ``merged``."""
     cols = ["item_id", "name", "category", "warehouse", "stock_level", "last_update", "supplier"]
     raw = _stamped(Landed(spark, root).stock_docs()).select(F.col("_id").alias("doc_id"), *cols, "snapshot_file")
     order = [*newest_first(), F.col("stock_level").asc_nulls_last(), *asc_all(cols)]
-    merge = lambda current, rows, stamp: dedup_by_key(current.unionByName(rows), ["doc_id"], order)
-    latest = merge_snapshots(raw, raw.limit(0), merge, "inventory-current", merged)
+    latest = merge_latest(raw, "doc_id", order, "inventory-current", merged)
     newest = F.lit(choose_latest_snapshot(raw).snapshot_file)
     return latest.select("doc_id", *cols, "snapshot_file", (F.col("snapshot_file") != newest).alias("is_deleted"))
 
