@@ -33,6 +33,7 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 SHARDS = 4
 TOP = 2000
+RANKING_PARTS = 128
 BITMAP_BITS = 1 << 27
 BLOCK_BYTES = 1 << 19
 # Phrases that a task adds up before it passes them on.
@@ -383,13 +384,17 @@ def collocations(
     """
     phrases = frequent_phrases(docs, text, lang, min_count)
     free = "longer IS NULL OR 100 * CAST(longer AS DECIMAL(25, 0)) < 80 * CAST(a AS DECIMAL(25, 0))"
-    order = "row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)"
+    order = "row_number() OVER (PARTITION BY {} ORDER BY score DESC, a DESC, phrase)"
     words = phrases.filter("words = 0").select("lang", F.col("hits").alias("n"))
     return (
         scored(phrases)
         .join(longest_hits(phrases), ["lang", "phrase"], "left")
         .filter(free)
-        .withColumn("rank", F.expr(order))
+        # The best of every part of a language first, so that no task ranks a whole language.
+        .withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS)))
+        .withColumn("rank", F.expr(order.format("lang, part")))
+        .filter(F.col("rank") <= top)
+        .withColumn("rank", F.expr(order.format("lang")))
         .filter(F.col("rank") <= top)
         .join(words, "lang")
         .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
