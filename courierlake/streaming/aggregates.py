@@ -26,7 +26,8 @@ from courierlake.streaming.sinks import SnapshotSink, UpsertSink, run_to_end
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _prepare_streaming(spark: SparkSession) -> None:
+def prepare_streaming(spark: SparkSession) -> None:
+    """Session settings of jobs that keep state."""
     prepare(spark)
     # Sessions of a busy courier are merged within each task before they meet.
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
@@ -69,7 +70,7 @@ def _upsert_run(spark: SparkSession, df: DataFrame, name: str, keys: list[str])
 
 def status_counts_tumbling_stream(spark: SparkSession, root: str, minutes: int = 15) -> DataFrame:
     """Events per fifteen-minute event-time window and canonical status, kept up to date."""
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     events = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED))
     counts = events.groupBy(F.window("event_ts", f"{minutes} minutes").alias("w"), "status").agg(
         F.count(F.lit(1)).alias("events")
@@ -79,7 +80,7 @@ def status_counts_tumbling_stream(spark: SparkSession, root: str, minutes: int =
 
 def gps_pings_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each courier's valid pings per one-minute event-time window, kept up to date."""
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED))
     counts = pings.groupBy("courier_id", F.window("event_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("pings")
@@ -90,7 +91,7 @@ def gps_pings_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 def courier_last_position_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current position of every courier: the ping with the greatest event time (ties to the
     greater message id); a late, older ping never replaces it."""
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED))
     latest = pings.groupBy("courier_id").agg(
         F.max_by(F.struct("lat", "lon", "event_time", "message_id"), F.struct("event_time", "message_id")).alias("p")
@@ -101,7 +102,7 @@ def courier_last_position_stream(spark: SparkSession, root: str) -> DataFrame:
 def order_current_status_stream(spark: SparkSession, root: str) -> DataFrame:
     """Current delivery status of every order: the event with the greatest event time; ties go
     to delivered > cancelled > in_transit > picked_up > unknown, then the smallest courier."""
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     events = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED)).filter(F.col("order_id").isNotNull())
     preference = F.struct(
         (-F.unix_micros("event_ts")).alias("t"), event_precedence_rank("status").alias("r"),
@@ -121,7 +122,7 @@ def delivered_value_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     from courierlake.plans.landed import Landed
 
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     delivered = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED)).filter(
         (F.col("status") == "delivered") & F.col("order_id").isNotNull()
     )
@@ -139,7 +140,7 @@ def delivered_value_stream(spark: SparkSession, root: str) -> DataFrame:
 def delivered_ping_join_stream(spark: SparkSession, root: str, seconds: int = 120) -> DataFrame:
     """Each delivered status event joined to the same courier's valid pings within
     ``seconds`` of it, continuously from both streams (no watermark, so no pair is lost)."""
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     width_us = F.lit(seconds * 1_000_000)
     events = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED)).filter(
         (F.col("status") == "delivered") & F.col("courier_id").isNotNull()
@@ -174,7 +175,7 @@ def courier_sessions_stream(spark: SparkSession, root: str, gap_minutes: int = 1
     Session windows merge as late pings arrive; Spark supports them in complete mode, so each
     batch rewrites the session table and the newest batch is the current result.
     """
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED))
     sessions = pings.groupBy("courier_id", F.session_window("event_time", f"{gap_minutes} minutes")).agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
@@ -187,36 +188,10 @@ def courier_sessions_stream(spark: SparkSession, root: str, gap_minutes: int = 1
     return sink.read(spark)
 
 
-def order_status_sla_alerts_stream(spark: SparkSession, root: str, limit_minutes: int = 90) -> DataFrame:
-    """Orders picked up but not delivered or cancelled within ``limit_minutes`` of event time.
-
-    Per order the stream keeps the first pickup time and the times of resolving events; an
-    order is alerting when no resolution falls in ``[pickup, pickup + limit]``. ``resolved_ts``
-    is the first resolution after the due time. State updates as late events arrive, so an
-    alert can also be withdrawn by a late resolution.
-    """
-    _prepare_streaming(spark)
-    events = status_event_stream(feed_stream(spark, root, tables.STATUS_FEED)).filter(F.col("order_id").isNotNull())
-    per_order = events.groupBy("order_id").agg(
-        F.min(F.when(F.col("status") == "picked_up", F.col("event_ts"))).alias("pickup_ts"),
-        F.collect_list(F.when(F.col("status").isin("delivered", "cancelled"), F.col("event_ts"))).alias("_res"),
-    )
-    due = F.col("pickup_ts") + F.make_interval(mins=F.lit(limit_minutes))
-    state = per_order.select(
-        "order_id", "pickup_ts", due.alias("due_ts"),
-        F.exists("_res", lambda t: (t >= F.col("pickup_ts")) & (t <= due)).alias("_met"),
-        F.array_min(F.filter("_res", lambda t: t > due)).alias("resolved_ts"),
-    )
-    current = _upsert_run(spark, state, "sla", ["order_id"])
-    return current.filter(F.col("pickup_ts").isNotNull() & ~F.col("_met")).select(
-        "order_id", "pickup_ts", "due_ts", "resolved_ts"
-    )
-
-
 def gps_stream_to_partitioned_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Valid pings, those without a courier included, appended from the stream to a history table
     partitioned by event date, exactly once across restarts (each batch skips message ids already there)."""
-    _prepare_streaming(spark)
+    prepare_streaming(spark)
     pings = valid_ping_stream(feed_stream(spark, root, tables.GPS_FEED), require_courier=False).withColumn(
         "event_date", F.to_date("event_time")
     )

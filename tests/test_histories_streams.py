@@ -9,7 +9,7 @@ import pytest
 import brute
 from courierlake.plans import histories
 from courierlake.plans.landed import Landed
-from courierlake.streaming import aggregates
+from courierlake.streaming import aggregates, alerts
 
 
 def _utc(v):
@@ -105,7 +105,7 @@ def test_sla_alert_stream_matches(spark, odd_root):
             continue
         after = [t for t in res if t > due]
         want[oid] = (p, due, min(after) if after else None)
-    got = {r.order_id: (_utc(r.pickup_ts), _utc(r.due_ts), _utc(r.resolved_ts)) for r in aggregates.order_status_sla_alerts_stream(spark, odd_root).collect()}
+    got = {r.order_id: (_utc(r.pickup_ts), _utc(r.due_ts), _utc(r.resolved_ts)) for r in alerts.order_status_sla_alerts_stream(spark, odd_root).collect()}
     assert got == want
 
 
