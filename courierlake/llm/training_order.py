@@ -1,7 +1,8 @@
 """Write a corpus as token sequences in a fixed random order, ready for sequential reading.
 
 The texts are encoded and joined, one end token after each, and cut into sequences of equal length;
-the last sequence of an input partition is filled up with end tokens. A keyed Feistel permutation
+the last one is filled up with end tokens. Texts follow each other as in the table: files by name, rows as
+stored. So every token has one place, however many tasks read the table. A keyed Feistel permutation
 gives every sequence its slot in the training order: its number is split in two halves that
 are mixed in rounds, and results beyond the number of sequences are mixed again until they fall inside
 (cycle walking). So the order is random, needs no sort key and no shuffle buffer, and can be
@@ -14,10 +15,13 @@ ids with a fixed stride. A reader finds slot ``s`` by arithmetic alone and resum
 
 (The extra value per row is zero: it is the record separator of the writer.)
 
-The corpus is encoded twice. The first pass counts the sequences of every partition, which fixes their
-numbers; the second writes them. That is cheaper than keeping all tokens in between. Both passes must
-see the same partitions, so ``docs`` has to be a plain read of a table; the second pass stops with an
-error if a partition gives another number of sequences.
+``shards.json`` lists the shards in order, with their file names and first slots.
+
+The corpus is encoded twice. The first pass counts the tokens of every stretch of rows that one task reads, and a
+running total over the stretches gives each its place; the second writes the sequences. That is cheaper than
+keeping all tokens in between. A sequence that begins in one stretch and ends in another is joined when its shard
+is written. Both passes must see the same tasks, so ``docs`` has to be a plain read of a table; the second pass stops
+with an error if a stretch gives another number of tokens.
 """
 
 from __future__ import annotations
@@ -25,8 +29,10 @@ from __future__ import annotations
 import base64
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +52,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
-# Sequences put into one Arrow batch.
+# Rows put into one Arrow batch.
 BATCH_SEQUENCES = 1024
 
 _SEPARATOR = "\0\0"
@@ -119,29 +125,70 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def pack(
-    rows: Iterator[tuple[int | None, str | None]], encoder: TextEncoder, length: int
-) -> Iterator[tuple[bytes, int, list[int | None]]]:
-    """Sequences of ``length`` tokens: their ids, the number of text tokens, the documents inside."""
-    rest, inside = bytearray(), []
-    for doc_id, text in rows:
-        coded = encoder.encode(text or "")
-        inside.append(doc_id)
-        rest += coded
-        at = 0
-        while len(rest) - at >= 2 * length:
-            yield bytes(rest[at : at + 2 * length]), length, inside
-            at += 2 * length
-            inside = [doc_id] if len(rest) > at else []
-        del rest[:at]
+def cut(coded: Iterable[bytes], start: int, length: int) -> Iterator[tuple[int, int, bytes]]:
+    """Cut joined token ids that begin at ``start`` of the whole corpus into parts of sequences.
+
+    Gives the number of the sequence, the part's place in it, and the ids. All but the first and last part are
+    whole sequences.
+    """
+    rest = bytearray()
+    for ids in coded:
+        rest += ids
+        used = 0
+        while len(rest) - used >= (wanted := 2 * (length - start % length)):
+            yield start // length, start % length, bytes(rest[used : used + wanted])
+            used += wanted
+            start += wanted // 2
+        del rest[:used]
     if rest:
-        yield bytes(rest) + encoder.end * (length - len(rest) // 2), len(rest) // 2, inside
+        yield start // length, start % length, bytes(rest)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str | None]]:
+def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str, int, int | None, str]]:
+    """Rows (file, row, document, text) with the number of their stretch: rows that follow each other in a file."""
+    number, last = -1, None
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            yield doc_id.as_py(), text.as_py()
+        places = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
+        for (file, row, doc_id), text in zip(places, batch.column(3)):
+            if last != (file, row - 1):
+                number += 1
+            last = (file, row)
+            yield number, file, row, doc_id, text.as_py() or ""
+
+
+def batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of limited length."""
+    rows = iter(rows)
+    while some := list(islice(rows, BATCH_SEQUENCES)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
+
+
+def whole_sequences(batches: Iterable[pa.RecordBatch], size: int, end: bytes) -> Iterator[pa.RecordBatch]:
+    """Join the parts of each sequence, which follow each other, and fill up the last one of the corpus."""
+    slot, parts = None, b""
+    for batch in batches:
+        done = []
+        for next_slot, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if slot is not None and next_slot != slot:
+                done.append(parts + end * ((size - len(parts)) // 2))
+                parts = b""
+            slot, parts = next_slot, parts + ids
+        yield pa.RecordBatch.from_arrays([pa.array(done, pa.binary())], ["tokens"])
+    if slot is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([parts + end * ((size - len(parts)) // 2)], pa.binary())], ["tokens"])
+
+
+def write_shard_list(spark: SparkSession, path: str, sequence_tokens: int, shard_sequences: int) -> None:
+    """Write ``shards.json`` below ``path``: file, first slot and number of sequences of every shard."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    name = F.regexp_extract("path", "([^/]+)$", 1)
+    shard = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    files.select(
+        shard.alias("shard"),
+        name.alias("file"),
+        (shard * shard_sequences).alias("first_slot"),
+        F.expr(f"length div {2 * sequence_tokens + len(_SEPARATOR)}").alias("sequences"),
+    ).coalesce(1).sortWithinPartitions("shard").write.json(f"{path}/shards.json")
 
 
 def write_training_order(
@@ -162,71 +209,111 @@ def write_training_order(
     is a file of token ranks with fewer than 65,535 tokens.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary or vocabulary_path(VOCABULARY))
-        part, number = TaskContext.get().partitionId(), 0
-        packed = pack(_rows(batches), encoder, sequence_tokens)
-        while some := [x for _, x in zip(range(BATCH_SEQUENCES), packed)]:
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([part] * len(some), pa.int32()),
-                    pa.array(range(number, number + len(some)), pa.int64()),
-                    pa.array([n for _, n, _ in some], pa.int32()),
-                    pa.array([ids for _, _, ids in some], pa.list_(pa.int64())),
-                ],
-                ["part", "number", "n_tokens", "doc_ids"],
-            )
-            number += len(some)
+    source = docs.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+        F.col(doc_id).cast("long").alias("doc_id"),
+        F.col(text).cast("string").alias("text"),
+    )
+    vocabulary = vocabulary or vocabulary_path(VOCABULARY)
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part = text_encoder(vocabulary), TaskContext.get().partitionId()
+        schema = pa.schema(
+            [("part", pa.int32()), ("stretch", pa.int32()), ("file", pa.string())]
+            + [(name, pa.int64()) for name in ("row", "doc_id", "at", "n")]
+        )
+
+        def rows() -> Iterator[tuple]:
+            current, at = -1, 0
+            for stretch, file, row, doc, content in stretches(batches):
+                if stretch != current:
+                    current, at = stretch, 0
+                n = len(encoder.encode(content)) // 2
+                yield part, stretch, file, row, doc, at, n
+                at += n
+
+        return batched(rows(), schema)
 
     found = staged(
-        source.mapInArrow(contents, "part int, number long, n_tokens int, doc_ids array<long>"),
-        "sequence-contents",
+        source.mapInArrow(lengths, "part int, stretch int, file string, row long, doc_id long, at long, n long"),
+        "document-tokens",
     )
-    # One count per input partition, the same size as Spark's own list of tasks.
-    counts = {row["part"]: row["n"] for row in found.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    firsts, total = {}, 0
-    for part in sorted(counts):
-        firsts[part], total = total, total + counts[part]
-    order = SlotOrder(total, key)
+    # One row per stretch: about as many as Spark has tasks for the table.
+    placed = staged(
+        found.groupBy("part", "stretch")
+        .agg(F.min("file").alias("file"), F.min("row").alias("row"), F.sum("n").alias("size"))
+        .select("part", "stretch", "size", F.expr("sum(size) OVER (ORDER BY file, row) - size").alias("start")),
+        "stretch-places",
+    )
+    places = placed.orderBy("part", "stretch").toPandas()
+    total = int(places["size"].sum())
+    parts, starts, sizes = (places[name].to_numpy() for name in ("part", "start", "size"))
+    order = SlotOrder(-(-total // sequence_tokens), key)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary or vocabulary_path(VOCABULARY))
-        part, number = TaskContext.get().partitionId(), 0
-        packed = pack(_rows(batches), encoder, sequence_tokens)
-        while some := [x for x, _, _ in (x for _, x in zip(range(BATCH_SEQUENCES), packed))]:
-            numbers = np.arange(number, number + len(some)) + firsts.get(part, 0)
-            number += len(some)
-            if number > counts.get(part, 0):
-                break
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(order.slots(numbers)), pa.array(some, pa.binary())], ["slot", "tokens"]
-            )
-        if number != counts.get(part, 0):
-            raise RuntimeError(f"partition {part} changed between the two passes; read docs from a table")
+        encoder = text_encoder(vocabulary)
+        first, last = np.searchsorted(parts, [TaskContext.get().partitionId(), TaskContext.get().partitionId() + 1])
+
+        def rows() -> Iterator[tuple[int, int, bytes]]:
+            seen = 0
+            for stretch, inside in groupby(stretches(batches), key=itemgetter(0)):
+                seen, written = stretch + 1, 0
+                if first + stretch >= last:
+                    break
+                for part in cut((encoder.encode(x[4]) for x in inside), int(starts[first + stretch]), sequence_tokens):
+                    written += len(part[2]) // 2
+                    yield part
+                if written != sizes[first + stretch]:
+                    break
+            else:
+                if seen == last - first:
+                    return
+            raise RuntimeError("the rows changed between the two passes; read docs from a table")
+
+        for batch in batched(rows(), pa.schema([("slot", pa.int64()), ("at", pa.int32()), ("tokens", pa.binary())])):
+            yield batch.set_column(0, "slot", pa.array(order.slots(batch.column(0).to_numpy())))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return whole_sequences(batches, 2 * sequence_tokens, text_encoder(vocabulary).end)
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = np.array([firsts[p] for p in batch.column(0).to_pylist()], np.int64)
-            slot = order.slots(first + batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slot), batch.column(2), batch.column(3)], ["slot", "n_tokens", "doc_ids"]
-            )
+            yield batch.set_column(0, "slot", pa.array(order.slots(batch.column(0).to_numpy())))
 
     if total:
-        shards = -(-total // shard_sequences)
         (
-            source.mapInArrow(tokens, "slot long, tokens binary")
+            source.mapInArrow(tokens, "slot long, at int, tokens binary")
             .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-            .repartitionById(shards, "shard")
-            .sortWithinPartitions("slot")
+            .repartitionById(-(-order.n // shard_sequences), "shard")
+            .sortWithinPartitions("slot", "at")
+            .select("slot", "tokens")
+            .mapInArrow(joined, "tokens binary")
             .select(F.col("tokens").cast("string").alias("value"))
             .write.option("lineSep", _SEPARATOR)
             .option("compression", "none")
             .text(path)
         )
-    return found.mapInArrow(slots, "slot long, n_tokens int, doc_ids array<long>").select(
+        write_shard_list(spark, path, sequence_tokens, shard_sequences)
+    # A sequence holds at most one document per token, so its list is short.
+    begin = F.col("start") + F.col("at")
+    contents = (
+        found.select("part", "stretch", "doc_id", "at", "n")
+        .join(placed.select("part", "stretch", "start"), ["part", "stretch"])
+        .select("doc_id", begin.alias("begin"), (begin + F.col("n") - 1).alias("last"))
+        .select(
+            F.explode(F.expr(f"sequence(begin div {sequence_tokens}, last div {sequence_tokens})")).alias("number"),
+            F.struct("begin", "doc_id").alias("document"),
+        )
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list("document"))["doc_id"].alias("doc_ids"))
+        .select(
+            F.col("number").alias("slot"),
+            F.least(F.lit(sequence_tokens), F.lit(total) - F.col("number") * sequence_tokens).cast("int").alias("n_tokens"),
+            "doc_ids",
+        )
+    )
+    return contents.mapInArrow(slots, "slot long, n_tokens int, doc_ids array<long>").select(
         "slot",
         F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard"),
         (F.col("slot") % shard_sequences).cast("int").alias("shard_row"),

@@ -41,5 +41,31 @@ def test_shards_give_every_text_back(documents, tmp_path):
     assert {i for r in rows for i in r.doc_ids} == set(encoded)
 
 
-def test_empty_table_writes_nothing(documents, tmp_path):
-    assert o.write_training_order(documents([]), str(tmp_path / "none")).count() == 0
+def test_order_does_not_depend_on_the_tasks(spark, documents, tmp_path):
+    path = str(tmp_path / "docs")
+    rows = [(i, f"text {i} " * (i * 7 % 90)) for i in range(3000)]
+    # Small row groups, so that one file can be read by many tasks.
+    documents(rows).repartition(2).write.option("parquet.block.size", 4096).parquet(path)
+    results = []
+    for split in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            docs = spark.read.parquet(path)
+            tasks = docs.rdd.getNumPartitions()
+            target = str(tmp_path / split)
+            contents = o.write_training_order(docs, target, sequence_tokens=64, shard_sequences=100)
+            rows = sorted(map(tuple, contents.collect()), key=lambda r: r[0])
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        listed = spark.read.json(f"{target}/shards.json").orderBy("shard").collect()
+        assert [r.first_slot for r in listed] == [100 * i for i in range(len(listed))]
+        assert sum(r.sequences for r in listed) == len(rows)
+        results.append((tasks, rows, [(tmp_path / split / r.file).read_bytes() for r in listed]))
+    assert results[0][0] < results[1][0]
+    assert results[0][1:] == results[1][1:]
+
+
+def test_empty_table_writes_nothing(spark, documents, tmp_path):
+    documents([]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert o.write_training_order(docs, str(tmp_path / "none")).count() == 0
