@@ -5,13 +5,17 @@ separates each message's own words from its quotes, finds the message every quot
 in, and orders the messages by who answers whom, with all quotes removed.
 
 A passage is a run of lines of one quote level without an empty line between them. Passages are compared by a
-128-bit hash of their text in lower case with single spaces, so that re-wrapped lines still match.
+128-bit hash of their text in lower case with single spaces, so that re-wrapped lines still match. Replies often
+keep only part of what they quote, so single sentences are hashed as well: if a quoted passage is unknown, its
+longest known sentence tells where it comes from.
 
-The message that a reply answers is the latest one that wrote a passage quoted at the lowest level. If none
-of those passages is known (a message may be missing), deeper quotes are used. Only earlier messages count.
+A quote comes from the latest earlier message that wrote its text. The message that a reply answers is the latest
+origin of what it quotes at the lowest level. If none of those passages is known (a message may be missing), deeper
+quotes are used.
 
-Linking is one equality join on (conversation, hash) against the first writer of each passage, so a passage
-that thousands of messages share is one row. Roots and depths come from pointer doubling: every step joins each
+Origins are found by running over all uses of a text in the order they were sent. A text that many messages share
+("Thanks.") is split by time, so that no task has to hold all of its uses.
+Roots and depths come from pointer doubling: every step joins each
 message with the one its pointer reaches, and a thread of any length needs a logarithmic number of steps.
 """
 
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -26,52 +31,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlake.llm.tables import staged
+from courierlake.operators.sequence import fill_forward
 
 _MARKS = re.compile(r"\s*((?:>\s?)*)")
 # The line that mail programs put before a quote, such as "On Monday, Ann wrote:".
 _INTRODUCTION = re.compile(r"^\s*(On|Le|Am|El)\b.*(wrote|écrit|schrieb|escribió)\s*:\s*$")
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+# Stretches of time into which the uses of one text are split.
+TIME_STEPS = 1000
+PASSAGES = "array<struct<passage:int,level:int,length:int,hash:binary>>"
 
 
-def passage_hash(lines: list[str]) -> bytes | None:
-    """Hash of a passage, whatever its case and line breaks; None if it is blank."""
+def text_hash(text: str) -> bytes:
+    """128-bit hash of a text."""
+    return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
+
+
+def hashes(lines: list[str]) -> list[tuple[int, bytes]]:
+    """Length and hash of a passage and of each of its sentences, if there are several."""
     text = " ".join(" ".join(lines).lower().split())
-    return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass")) if text else None
-
-
-def parse(text: str) -> tuple[str, list[tuple[int, bytes]]]:
-    """The message without its quotes, and all passages as (quote level, hash); level 0 is its own."""
-    own: list[str] = []
-    passages: list[tuple[int, bytes]] = []
-    run: list[str] = []
-    run_level = 0
-    for line in [*text.split("\n"), None]:
-        level, body = 0, ""
-        if line is not None:
-            marks = _MARKS.match(line)
-            level = marks.group(1).count(">")
-            body = line[marks.end() :] if level else line
-        if run and (line is None or level != run_level or not body.strip()):
-            if found := passage_hash(run):
-                passages.append((run_level, found))
-            run = []
-        if line is None or (level == 0 and _INTRODUCTION.match(line)):
-            continue
-        if level == 0:
-            own.append(line)
-        if body.strip():
-            run.append(body)
-            run_level = level
-    return "\n".join(own).strip("\n"), passages
+    sentences = _SENTENCE_END.split(text)
+    return [(len(x), text_hash(x)) for x in dict.fromkeys([text, *sentences]) if x]
+
+
+def parse(text: str) -> tuple[str, list[tuple[int, int, int, bytes]]]:
+    """The message without its quotes, and its passages with their sentences.
+
+    These are (number of the passage, quote level, length, hash); level 0 is the message's own text. A line that
+    introduces a quote is left out only if a quote follows it.
+    """
+    lines: list[tuple[int, str]] = []
+    for line in text.split("\n"):
+        marks = _MARKS.match(line)
+        level = marks.group(1).count(">")
+        lines.append((level, line[marks.end() :] if level else line))
+    introductions, next_level = set(), 0
+    for at in range(len(lines) - 1, -1, -1):
+        level, body = lines[at]
+        if level == 0 and next_level and _INTRODUCTION.match(body):
+            introductions.add(at)
+        elif level or body.strip():
+            next_level = level
+    lines = [line for at, line in enumerate(lines) if at not in introductions]
+    found: list[tuple[int, int, int, bytes]] = []
+    runs = groupby(lines, key=lambda line: (line[0], bool(line[1].strip())))
+    for number, ((level, filled), run) in enumerate(runs):
+        if filled:
+            found += [(number, level, *x) for x in hashes([body for _, body in run])]
+    return "\n".join(body for level, body in lines if level == 0).strip("\n"), found
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """``messages`` (``conversation``, ``sent``, ``text``) with quotes split off into ``passages``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.binary())]))
+        names = ("passage", "level", "length", "hash")
+        kind = pa.list_(pa.struct([(n, pa.binary() if n == "hash" else pa.int32()) for n in names]))
         for batch in batches:
             parsed = [parse(text.as_py() or "") for text in batch.column("text")]
-            found = [[{"level": level, "hash": h} for level, h in passages] for _, passages in parsed]
+            found = [[dict(zip(names, x)) for x in passages] for _, passages in parsed]
             columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             columns |= {"text": pa.array([own for own, _ in parsed], pa.string()), "passages": pa.array(found, kind)}
             yield pa.RecordBatch.from_pydict(columns)
@@ -79,12 +97,38 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     kept = messages.drop("text")
     schema = (
         messages.select(*kept.columns, F.col("text").cast("string"))
-        .withColumn("passages", F.lit(None).cast("array<struct<level:int,hash:binary>>"))
+        .withColumn("passages", F.lit(None).cast(PASSAGES))
         .schema
     )
     return messages.select(*kept.columns, F.col("text").cast("string")).mapInArrow(run, schema)
 
 
+def quote_origins(passages: DataFrame) -> DataFrame:
+    """``conversation``, ``sent``, ``level`` and ``origin`` (or null) of every quoted passage."""
+    uses = passages.filter("conversation IS NOT NULL AND sent IS NOT NULL")
+    first, last = uses.agg(F.min("sent"), F.max("sent")).first()
+    step = ((last or 0) - (first or 0)) // TIME_STEPS + 1
+    keys = ["conversation", "hash", "sent"]
+    written = uses.filter("level = 0").select(*keys, F.col("sent").alias("written")).distinct()
+    quoted = uses.filter("level > 0").distinct()
+    # Of one moment, quotes come first, so that a message never quotes itself.
+    is_written = F.col("written").isNotNull()
+    return (
+        fill_forward(
+            quoted.unionByName(written, allowMissingColumns=True),
+            ["conversation", "hash"],
+            [F.col("sent"), is_written],
+            F.col("written"),
+            "origin",
+            F.floor((F.col("sent") - F.lit(first or 0)) / F.lit(step)),
+            F.struct("sent", is_written.alias("is_written")),
+        )
+        .filter("level > 0")
+        .groupBy("conversation", "sent", "level", "passage")
+        .agg(F.max(F.when(F.col("origin").isNotNull(), F.struct("length", "origin")))["origin"].alias("origin"))
+    )
+
+
 def link_quotes(
     messages: DataFrame, conversation: str, sent: str, text: str = "text", author: str = "role"
 ) -> DataFrame:
@@ -110,14 +154,8 @@ def link_quotes(
         ),
         "parsed-messages",
     )
-    passages = parsed.select("conversation", "sent", F.inline("passages"))
-    origins = (
-        passages.filter("level = 0").groupBy("conversation", "hash").agg(F.min("sent").alias("origin"))
-    )
-    quotes = passages.filter("level > 0").distinct().join(origins, ["conversation", "hash"], "left")
-    earlier = F.when(F.col("origin") < F.col("sent"), F.col("origin"))
     links = staged(
-        quotes.withColumn("origin", earlier)
+        quote_origins(parsed.select("conversation", "sent", F.inline("passages")))
         .groupBy("conversation", "sent", "level")
         .agg(F.max("origin").alias("origin"), F.count(F.lit(1)).alias("quotes"), F.count("origin").alias("found"))
         .groupBy("conversation", "sent")

@@ -1,3 +1,5 @@
+import random
+
 from courierlake.llm import quote_linking as q
 
 # Made-up messages for the test: (conversation, sent, author, text).
@@ -33,6 +35,39 @@ def test_replies_find_what_they_answer(spark):
     assert ordered == [1, 2, 3, 4, 5, 6]
 
 
+def test_links_match_a_direct_search(spark):
+    # Made-up messages: sentences recur, and quotes keep one or more sentences of a passage.
+    rng = random.Random(3)
+    sentences = ["Yes.", "Thanks!", "No."] + [f"Point {i} is {'very ' * (i % 4)}clear." for i in range(12)]
+    written, rows, want = [], [], {}
+    for sent in range(300):
+        passages = [rng.sample(sentences, rng.randrange(1, 4)) for _ in range(rng.randrange(1, 3))]
+        quote = []
+        if written:
+            source = rng.choice(rng.choice(written))
+            start = rng.randrange(len(source))
+            quote = source[start : start + rng.randrange(1, 4)]
+            if rng.random() < 0.2:
+                quote = ["Nobody wrote this.", *quote]
+        known = []
+        for part in [" ".join(quote), *quote]:
+            origins = [n for n, own in enumerate(written) for p in own if part and part in (" ".join(p), *p)]
+            known += [(len(part), max(origins))] if origins else []
+        want[sent] = max(known)[1] if known else None
+        text = "\n\n".join(map(" ".join, passages))
+        rows.append(("a", sent, "x", f"> {' '.join(quote)}\n\n{text}" if quote else text))
+        written.append(passages)
+    table = spark.createDataFrame(rows, "box string, n long, role string, text string")
+    assert {r.sent: r.answers for r in q.link_quotes(table, "box", "n").collect()} == want
+
+
+def test_introductions_go_only_before_quotes():
+    line = "On reflection this is what I wrote:"
+    assert q.parse(f"{line}\nmy own words")[0] == f"{line}\nmy own words"
+    assert q.parse(f"Hello\n{line}\n\n> quoted\nmy own words")[0] == "Hello\n\nmy own words"
+    assert q.parse(line)[0] == line
+
+
 def test_long_threads(spark):
     # Made-up thread in which every message quotes the one before.
     rows = [("a", i, None, f"> text {i - 1}\ntext {i}") for i in range(1, 400)] + [("a", 0, None, "text 0")]
