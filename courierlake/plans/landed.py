@@ -39,6 +39,9 @@ class Landed:
     def gps_bus(self) -> DataFrame:
         return tables.read_raw(self.spark, self.root, tables.GPS_FEED)
 
+    def custody_scans(self) -> DataFrame:
+        return tables.read_raw(self.spark, self.root, tables.CUSTODY_SCANS)
+
     # newest snapshots
     def latest_orders(self) -> tuple[snapshots.Snapshot, DataFrame]:
         raw = self.order_extracts()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courierlake.functions.status import EVENT_STAGE, event_precedence_rank
 from courierlake.functions.text import warehouse_key
 from courierlake.functions.time import parse_event_ts, seconds_between
+from courierlake.operators.sequence import time_bucket, with_previous
 from courierlake.plans.landed import Landed
 
 
@@ -58,6 +59,33 @@ def delivery_duration(spark: SparkSession, root: str) -> DataFrame:
     return delivery_durations(Landed(spark, root))
 
 
+def courier_shift_handover(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of courier between an order's pickup and delivery, with both couriers and the time.
+
+    Parcel scans tell who holds an order, since status messages go on naming the courier who picked it up. A scan by
+    another courier than the one before is a handover. Scans without an order, a time or a courier are left out.
+    """
+    landed = Landed(spark, root)
+    scans = landed.custody_scans().select(
+        "scan_id", "order_id", "scanned_at", F.upper(F.trim("courier_id")).alias("courier")
+    )
+    usable = scans.dropna().filter("courier <> ''").dropDuplicates(["scan_id"])
+    changes = with_previous(
+        usable, ["order_id"], ["scanned_at", "scan_id"], ["courier"], time_bucket("scanned_at", "day")
+    ).filter("courier <> prev_courier")
+    underway = delivery_durations(landed).select("order_id", "pickup_ts", "delivered_ts")
+    in_order = Window.partitionBy("order_id").orderBy("scanned_at", "scan_id")
+    return changes.join(underway, "order_id").filter("scanned_at > pickup_ts AND scanned_at <= delivered_ts").select(
+        "order_id",
+        F.row_number().over(in_order).alias("handover"),
+        F.col("prev_courier").alias("from_courier"),
+        F.col("courier").alias("to_courier"),
+        F.col("scanned_at").alias("handover_ts"),
+        "pickup_ts",
+        "delivered_ts",
+    )
+
+
 def order_to_pickup_latency(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from order creation to the first pickup (negative values kept)."""
     landed = Landed(spark, root)

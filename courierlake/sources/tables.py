@@ -16,6 +16,7 @@ ORDER_EXTRACTS = "order_extracts"
 STOCK_DOCS = "stock_docs"
 STATUS_FEED = "status_feed"
 GPS_FEED = "gps_feed"
+CUSTODY_SCANS = "custody_scans"
 
 
 def table_path(root: str, name: str) -> str:

@@ -148,3 +148,25 @@ def test_reject_reason_daily(spark, world):
                 want[(feed, brute.utc(r["publish_time"]).date(), reason)] += 1
     got = Counter({(r.feed, r.day, r.reason): r.rows for r in feed_reports.reject_reason_daily(spark, root).collect()})
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_courier_shift_handover(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    orders = brute.curate_orders(brute.load(root, "order_extracts"))
+    underway = _durations(brute.curate_status(brute.load(root, "status_feed"), orders))
+    scans = defaultdict(set)
+    for r in brute.load(root, "custody_scans"):
+        courier = (r["courier_id"] or "").strip(" ").upper()
+        if courier and r["order_id"] is not None and r["scanned_at"] is not None:
+            scans[r["order_id"]].add((_utc(r["scanned_at"]), r["scan_id"], courier))
+    want = set()
+    for order, (_, picked_up, delivered, _) in underway.items():
+        held, number = sorted(scans[order]), 0
+        for (_, _, before), (at, _, courier) in zip(held, held[1:]):
+            if courier != before and picked_up < at <= delivered:
+                number += 1
+                want.add((order, number, before, courier, at, picked_up, delivered))
+    rows = status_reports.courier_shift_handover(spark, root).collect()
+    assert want and len(rows) == len(want)
+    assert {(*r[:4], *map(_utc, r[4:])) for r in rows} == want
