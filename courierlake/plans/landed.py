@@ -6,6 +6,8 @@ Catalyst sees one plan from the raw scan to the report and prunes what the repor
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,25 @@ from courierlake.functions.values import valid_coordinates
 from courierlake.plans import curation
 from courierlake.session import prepare
 from courierlake.sources import feeds, snapshots, tables
+from courierlake.sources.snapshot_store import SnapshotStore
+
+
+def snapshot_stores(spark: SparkSession, store_root: str) -> dict[str, SnapshotStore]:
+    """The stores of orders and inventory snapshots below a folder."""
+    return {name: SnapshotStore(spark, posixpath.join(store_root, name)) for name in ("orders", "inventory")}
 
 
 class Landed:
-    """The four raw datasets below ``root`` and the curated views derived from them."""
+    """The four raw datasets below ``root`` and the curated views derived from them.
+
+    With ``store_root``, orders and inventory come from snapshot stores there (:func:`snapshot_stores`), so the
+    newest snapshot is found without reading the others.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None):
         self.spark = prepare(spark)
         self.root = root
+        self._stores = snapshot_stores(spark, store_root) if store_root else {}
         # The newest snapshot is chosen once per instance (one small job each).
         self._orders_snapshot: snapshots.Snapshot | None = None
         self._inventory_snapshot: snapshots.Snapshot | None = None
@@ -44,12 +57,16 @@ class Landed:
 
     # newest snapshots
     def latest_orders(self) -> tuple[snapshots.Snapshot, DataFrame]:
+        if store := self._stores.get("orders"):
+            return (newest := store.latest()), store.read(newest.snapshot_file)
         raw = self.order_extracts()
         if self._orders_snapshot is None:
             self._orders_snapshot = snapshots.choose_latest_snapshot(raw)
         return self._orders_snapshot, snapshots.rows_of_snapshot(raw, self._orders_snapshot)
 
     def latest_inventory(self) -> tuple[snapshots.Snapshot, DataFrame]:
+        if store := self._stores.get("inventory"):
+            return (newest := store.latest()), store.read(newest.snapshot_file)
         raw = self.stock_docs()
         if self._inventory_snapshot is None:
             self._inventory_snapshot = snapshots.choose_latest_snapshot(raw)
