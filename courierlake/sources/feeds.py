@@ -32,14 +32,15 @@ def _decoder(feed: str):
     raise ValueError(f"unknown feed {feed!r}")
 
 
-def decode_feed(bus: DataFrame, feed: str) -> DataFrame:
+def decode_feed(bus: DataFrame, feed: str, *more: str) -> DataFrame:
     """Bus rows with the payload decoded: bus columns, ``data``, ``reason`` and the fields.
 
-    ``reason`` is null for an accepted row. Works on batch and streaming DataFrames alike.
+    ``reason`` is null for an accepted row, and columns named in ``more`` stay. Works on batch and streaming
+    DataFrames alike.
     """
     decode, names = _decoder(feed)
-    decoded = decode(bus.select(*BUS_COLUMNS, "data"), "data")
-    return decoded.select(*BUS_COLUMNS, "data", "reason", *names)
+    decoded = decode(bus.select(*BUS_COLUMNS, *more, "data"), "data")
+    return decoded.select(*BUS_COLUMNS, *more, "data", "reason", *names)
 
 
 def accepted_events(bus: DataFrame, feed: str, keep_bus_columns: bool = False) -> DataFrame:
