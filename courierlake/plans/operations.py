@@ -144,6 +144,25 @@ def carried_orders(events: DataFrame) -> DataFrame:
     return orders.filter("picked IS NOT NULL").select("courier_id", "picked", F.coalesce(ended, "last").alias("ended"))
 
 
+def free_periods(carried: DataFrame) -> DataFrame:
+    """Times between a courier's orders: ``courier_id``, ``free_from``, ``next_pickup``.
+
+    The latest end so far is found within each day; only one value a day is carried on to later days, so the
+    orders of a busy courier are spread over many tasks.
+    """
+    dated = carried.withColumn("day", F.to_date("picked"))
+    earlier_days = Window.partitionBy("courier_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("courier_id", "day").agg(F.max("ended").alias("latest"))
+    before_day = days.select("courier_id", "day", F.max("latest").over(earlier_days).alias("before_day"))
+    earlier = Window.partitionBy("courier_id", "day").orderBy("picked", "ended").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        dated.withColumn("within_day", F.max("ended").over(earlier))
+        .join(before_day, ["courier_id", "day"])
+        .select("courier_id", F.greatest("within_day", "before_day").alias("free_from"), F.col("picked").alias("next_pickup"))
+        .filter("free_from < next_pickup")
+    )
+
+
 def courier_idle_stretches(spark: SparkSession, root: str) -> DataFrame:
     """Stretches in which a courier was online but carried no order, between one order and the next pickup.
 
@@ -151,12 +170,7 @@ def courier_idle_stretches(spark: SparkSession, root: str) -> DataFrame:
     """
     landed = Landed(spark, root)
     events = landed.curated_status().filter("ts IS NOT NULL AND courier_id IS NOT NULL")
-    before = Window.partitionBy("courier_id").orderBy("picked", "ended").rowsBetween(Window.unboundedPreceding, -1)
-    free = (
-        carried_orders(events)
-        .select("courier_id", F.max("ended").over(before).alias("free_from"), F.col("picked").alias("next_pickup"))
-        .filter("free_from < next_pickup")
-    )
+    free = free_periods(carried_orders(events))
     sessions = sessionize(landed.valid_pings()).select("courier_id", "session_start", "session_end")
     days = lambda start, end: F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day")
     both = free.select("*", days("free_from", "next_pickup")).join(
