@@ -61,7 +61,7 @@ def test_large_snapshot_reads_like_a_small_one(spark, tmp_path, monkeypatch):
 
 
 def test_types_are_inferred(spark, tmp_path):
-    write(tmp_path / "a.csv", [["i", "d", "t", "s", "none"], ["1", "2.5", "2026-03-01 10:00:00", "a\nb", ""], ["7", "3", "", "x", ""]])
+    write(tmp_path / "a.csv", [["i", "d", "t", "s", "none", "l"], ["1", "2.5", "2026-03-01 10:00:00", "a\nb", "", "1"], ["7", "3", "", "x", "", "3000000000"]])
     got = read_csv_inferred(spark, str(tmp_path))
-    assert [f.dataType.simpleString() for f in got.schema] == ["bigint", "double", "timestamp", "string", "string"]
+    assert [f.dataType.simpleString() for f in got.schema] == ["int", "double", "timestamp", "string", "string", "bigint"]
     assert {r["s"] for r in got.collect()} == {"a\nb", "x"}
