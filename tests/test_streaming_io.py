@@ -99,6 +99,19 @@ def test_snapshot_writer_skips_empty_and_reader_binds_by_name(spark):
     assert sorted((r.name, r.stock, r.gone) for r in back) == sorted([('a "b", c', 5, None), ("x\ny", 7, None)])
 
 
+@pytest.mark.parametrize("block_bytes", [snapshots.BLOCK_BYTES, 16])
+def test_several_landed_batches_are_read_as_one_table(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(snapshots, "BLOCK_BYTES", block_bytes)
+    schema = ingest.FEEDS["status"][1]
+    # Events made up for the test.
+    events = [(1, "CR-1", "picked\nup", "2026-03-02T10:00:00Z"), (2, None, "", None), (3, "CR-2", 'said "no"', "x")]
+    paths = [
+        snapshots.write_snapshot(spark.createDataFrame([row], schema), str(tmp_path), "status", suffix=f"_b{n}").path
+        for n, row in enumerate(events)
+    ]
+    assert sorted(map(tuple, snapshots.read_snapshot(spark, paths, schema).collect())) == events
+
+
 def test_latest_snapshot_path_needs_success_marker(spark):
     root = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir"))
     df = spark.createDataFrame([(1,)], "a int")
