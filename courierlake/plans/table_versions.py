@@ -13,7 +13,7 @@ from courierlake.plans.curation import CURATED_TABLES, write_curated
 from courierlake.plans.landed import Landed
 from courierlake.session import new_work_dir
 from courierlake.sources.snapshots import snapshot_catalog
-from courierlake.sources.tables import stored
+from courierlake.sources.tables import row_count, stored
 from courierlake.sources.versions import VersionedTables, VersionError
 
 # The column that identifies a row's subject in each curated table.
@@ -67,9 +67,8 @@ def version_summary(warehouse: VersionedTables) -> DataFrame:
     for number in warehouse.numbers():
         label = warehouse.version(number).label
         for name, subject in SUBJECTS.items():
-            counts = warehouse.read(name, number).agg(
-                F.count(F.lit(1)).alias("rows"), F.count_distinct(subject).alias("ids")
-            )
+            table = warehouse.read(name, number, counted=True)
+            counts = table.agg(row_count(table).alias("rows"), F.count_distinct(subject).alias("ids"))
             parts.append(counts.select(F.lit(number).alias("version"), F.lit(label).alias("label"), F.lit(name).alias("table_name"), "rows", "ids"))
     if not parts:
         return warehouse.spark.createDataFrame([], "version int, label string, table_name string, rows bigint, ids bigint")
