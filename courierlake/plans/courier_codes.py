@@ -28,6 +28,14 @@ def known_codes(*feeds_rows: DataFrame) -> DataFrame:
     return codes.filter("known IS NOT NULL").distinct()
 
 
+def join_spread(rows: DataFrame, key: str, found: DataFrame, found_key: str) -> DataFrame:
+    """Left join that deals rows without a key over all tasks instead of sending them to a single one."""
+    spread = F.when(F.col(key).isNull(), F.xxhash64("message_id")).otherwise(F.lit(0))
+    keyed = found.withColumn("_found_spread", F.lit(0).cast("long"))
+    match = (F.col(key) == F.col(found_key)) & (F.col("_spread") == F.col("_found_spread"))
+    return rows.withColumn("_spread", spread).join(keyed, match, "left").drop("_spread", "_found_spread")
+
+
 def with_right_codes(messages: DataFrame, known: DataFrame) -> DataFrame:
     """Messages with ``courier_id`` put right, the code as ``sent``, and the ``source`` of the right one.
 
@@ -35,7 +43,7 @@ def with_right_codes(messages: DataFrame, known: DataFrame) -> DataFrame:
     the same ``order`` name, where messages have orders; or ``none``, which leaves the code null.
     """
     own = messages.withColumnRenamed("courier_id", "sent").withColumn("own", plain_code("sent"))
-    checked = own.join(known, F.col("own") == F.col("known"), "left").drop("own").withColumn("key", plain_code(KEY))
+    checked = join_spread(own, "own", known, "known").drop("own").withColumn("key", plain_code(KEY))
     by_order = F.lit(None).cast("string")
     if "order_id" in messages.columns:
         named = checked.filter("order_id IS NOT NULL").groupBy("order_id").agg(
@@ -44,9 +52,8 @@ def with_right_codes(messages: DataFrame, known: DataFrame) -> DataFrame:
         one = named.filter("least = greatest").select("order_id", F.col("least").alias("by_order"))
         # Only messages without a code of their own look at their order.
         open_ones = F.when(F.coalesce("known", "key").isNull(), F.col("order_id"))
-        checked = checked.withColumn("open", open_ones).join(
-            one.withColumnRenamed("order_id", "open"), "open", "left"
-        ).drop("open")
+        one = one.withColumnRenamed("order_id", "named_order")
+        checked = join_spread(checked.withColumn("open", open_ones), "open", one, "named_order").drop("open", "named_order")
         by_order = F.col("by_order")
     source = (
         F.when(F.col("known").isNotNull(), "spelling")

@@ -1,9 +1,12 @@
 """Repaired courier codes on messages made up for the test."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
-from courierlake.plans.courier_codes import repair_courier_codes
+from pyspark.sql import functions as F
+
+from courierlake.plans.courier_codes import join_spread, repair_courier_codes
 
 BUS = "message_id string, publish_time timestamp, delivery_attempt int, ordering_key string, data binary"
 
@@ -33,3 +36,17 @@ def test_codes_come_from_spelling_key_or_order(spark, tmp_path):
     }
     assert got.count() == 8
     assert spark.read.parquet(str(tmp_path / "out" / "status")).count() == 10
+
+
+def test_messages_without_a_key_are_spread_over_tasks(spark):
+    rows = spark.range(4000).selectExpr("string(id) AS message_id", "if(id < 4, id, NULL) AS open")
+    found = spark.createDataFrame([(1, "CR-1")], "named long, by_order string").hint("shuffle_merge")
+    conf = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        joined = join_spread(rows, "open", found, "named").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(conf, before)
+    assert len(joined) == 4000 and [r.message_id for r in joined if r.by_order] == ["1"]
+    assert max(Counter(r.task for r in joined).values()) < 1000
