@@ -13,9 +13,8 @@ a probability. The hidden state is carried through the whole document, however l
 
 **Training** uses backpropagation through ``TRAIN_STEPS`` words at a time, the state carried from one stretch to
 the next. The output biases start at the corpus frequencies, so it begins where a word-count model ends. A short
-run on the driver over about ``SAMPLE_DOCS`` documents gives the first weights. Then all tasks train at once on a
-fixed share of the corpus (``TRAIN_SHARE`` of the documents, in whole), so what the network learns from
-grows with the corpus. After each of ``ROUNDS`` rounds the weights of all tasks are averaged.
+run on the driver over about ``SAMPLE_DOCS`` documents gives the first weights. Then all tasks train at once on
+every training document in whole, each in one of ``ROUNDS`` rounds. After each round the weights of all tasks are averaged.
 """
 
 from __future__ import annotations
@@ -41,11 +40,11 @@ RARE_GROUPS = 64
 FREQUENT_WORDS = 1 << 16
 SAMPLE_DOCS = 4000
 SAMPLE_TOKENS = 1024
-TRAIN_LANES = 64
+START_LANES = 64
+TRAIN_LANES = 256
 TRAIN_STEPS = 32
 UPDATES = 900
 FIRST_RATE = 0.01
-TRAIN_SHARE = 1 / 15
 ROUNDS = 3
 ROUND_RATE = 0.004
 # While scoring: documents side by side, words between two output steps, words worked on at once.
@@ -191,20 +190,25 @@ def likelihoods(net: GatedNetwork, documents: list[np.ndarray]) -> np.ndarray:
 
 
 def train(
-    net: GatedNetwork, documents: list[np.ndarray], updates: int | None = None, first_rate: float = FIRST_RATE
+    net: GatedNetwork,
+    documents: list[np.ndarray],
+    updates: int | None = None,
+    first_rate: float = FIRST_RATE,
+    lanes: int = TRAIN_LANES,
 ) -> GatedNetwork:
-    """Fit the network with Adam by truncated backpropagation through time; by default in one pass."""
-    outputs, document, first = lanes_of(documents, TRAIN_LANES)
-    usable = int((document >= 0).all(axis=0).sum()) // TRAIN_STEPS * TRAIN_STEPS
-    if not usable:
-        return net
-    updates = updates or usable // TRAIN_STEPS
+    """Fit the network with Adam by truncated backpropagation through time; by default in one pass over all words."""
+    outputs, document, first = lanes_of(documents, lanes)
+    # Lanes are filled up to whole stretches; what is filled up teaches nothing.
+    width = -(-outputs.shape[1] // TRAIN_STEPS) * TRAIN_STEPS
+    fill = ((0, 0), (0, width - outputs.shape[1]))
+    outputs, first, real = np.pad(outputs, fill), np.pad(first, fill), np.pad(document >= 0, fill)
+    updates = updates or width // TRAIN_STEPS
     weights = [net.inputs, net.recurrent, net.to_class, net.class_bias, net.to_member, net.member_bias]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     lanes = len(outputs)
     state = np.zeros((lanes, HIDDEN), np.float32)
     for update in range(1, updates + 1):
-        begin = (update - 1) * TRAIN_STEPS % usable
+        begin = (update - 1) * TRAIN_STEPS % width
         past = []
         for t in range(begin, begin + TRAIN_STEPS):
             fresh_start = first[:, t] | (t == 0)
@@ -216,7 +220,8 @@ def train(
         states = np.concatenate([p[-1] for p in past])
         wanted = outputs[:, begin : begin + TRAIN_STEPS].T.reshape(-1)
         classes, members = np.divmod(wanted, MEMBERS)
-        rows, share = np.arange(len(wanted)), np.float32(1 / len(wanted))
+        taught = real[:, begin : begin + TRAIN_STEPS].T.reshape(-1)
+        rows, share = np.arange(len(wanted)), (taught / taught.sum()).astype(np.float32)[:, None]
         by_class = states @ net.to_class + net.class_bias
         by_class = np.exp(by_class - _log_sum(by_class)[:, None])
         by_class[rows, classes] -= 1
@@ -228,11 +233,12 @@ def train(
             error = states[own] @ net.to_member[c] + net.member_bias[c]
             error = np.exp(error - _log_sum(error)[:, None])
             error[np.arange(len(own)), members[own]] -= 1
-            error *= share
+            error *= share[own]
             member_gradient[c], member_bias_gradient[c] = states[own].T @ error, error.sum(axis=0)
             back[own] += error @ net.to_member[c].T
         back = back.reshape(TRAIN_STEPS, lanes, HIDDEN)
         inputs_gradient, recurrent_gradient = np.zeros_like(net.inputs), np.zeros_like(net.recurrent)
+        by_read = np.empty((TRAIN_STEPS, lanes, 3 * HIDDEN), np.float32)
         later = np.zeros((lanes, HIDDEN), np.float32)
         for t in range(TRAIN_STEPS - 1, -1, -1):
             before, read, fresh_start, (keep, reset, fresh, carried), _ = past[t]
@@ -241,10 +247,14 @@ def train(
             to_keep = error * (before - fresh) * keep * (1 - keep)
             to_reset = to_fresh * carried * reset * (1 - reset)
             to_carried = np.hstack([to_keep, to_reset, to_fresh * reset])
-            np.add.at(inputs_gradient, read, np.hstack([to_keep, to_reset, to_fresh]))
+            by_read[t] = np.hstack([to_keep, to_reset, to_fresh])
             recurrent_gradient += before.T @ to_carried
             later = error * keep + to_carried @ net.recurrent.T
             later[fresh_start] = 0
+        read = np.concatenate([p[1] for p in past])
+        order = np.argsort(read, kind="stable")
+        words, starts = np.unique(read[order], return_index=True)
+        inputs_gradient[words] = np.add.reduceat(by_read.reshape(-1, 3 * HIDDEN)[order], starts)
         gradients = [
             inputs_gradient,
             recurrent_gradient,
@@ -378,8 +388,8 @@ def averaged(net: GatedNetwork, documents: DataFrame, rate: float) -> GatedNetwo
     return GatedNetwork(*(new[n].reshape(getattr(net, n).shape).copy() for n in names)) if new else net
 
 
-def trained_on_share(net: GatedNetwork, docs: DataFrame, vocabulary: Vocabulary, key: str, text: str) -> GatedNetwork:
-    """Go on training with a fixed share of all documents, in rounds over different documents."""
+def trained_on_all(net: GatedNetwork, docs: DataFrame, vocabulary: Vocabulary, key: str, text: str) -> GatedNetwork:
+    """Go on training with all documents, in rounds over different documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -389,11 +399,11 @@ def trained_on_share(net: GatedNetwork, docs: DataFrame, vocabulary: Vocabulary,
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int16()))], ["round", "outputs"])
 
-    number = F.pmod(F.xxhash64(F.lit("share"), key), F.lit(round(ROUNDS / TRAIN_SHARE))).cast("int")
-    chosen = docs.select(number.alias("round"), F.col(text).cast("binary")).filter(F.col("round") < ROUNDS)
-    share = staged(chosen.mapInArrow(run, "round int, outputs array<short>"), "training-share")
+    number = F.pmod(F.xxhash64(F.lit("round"), key), F.lit(ROUNDS)).cast("int")
+    texts = docs.select(number.alias("round"), F.col(text).cast("binary"))
+    encoded = staged(texts.mapInArrow(run, "round int, outputs array<short>"), "training-texts")
     for turn in range(ROUNDS):
-        net = averaged(net, share.filter(F.col("round") == turn), ROUND_RATE * (1 - turn / ROUNDS))
+        net = averaged(net, encoded.filter(F.col("round") == turn), ROUND_RATE * (1 - turn / ROUNDS))
     return net
 
 
@@ -411,7 +421,7 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     net = untrained(vocabulary.frequency)
     sample = training_sample(learn, documents, vocabulary, doc_id, text)
     if sample:
-        net = trained_on_share(train(net, sample, UPDATES), learn, vocabulary, doc_id, text)
+        net = trained_on_all(train(net, sample, UPDATES, lanes=START_LANES), learn, vocabulary, doc_id, text)
     end_log = float(np.log10(vocabulary.end_count + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

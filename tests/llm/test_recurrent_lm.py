@@ -94,3 +94,10 @@ def test_tasks_train_on_a_share_that_grows(spark, documents):
     sample = [np.array(row[0]) for row in rows[:20]]
     assert lm.likelihoods(after, sample).sum() > 0.7 * lm.likelihoods(before, sample).sum()
     assert lm.averaged(before, table.limit(0), 0.01) is before
+
+
+def test_every_training_document_trains_the_network(documents, monkeypatch):
+    seen, mean = [], lm.averaged
+    monkeypatch.setattr(lm, "averaged", lambda net, rows, rate: seen.append(rows.count()) or mean(net, rows, rate))
+    lm.score_documents(documents([(i, f"word{i % 7} and more") for i in range(90)]), F.col("doc_id") % 3 != 0)
+    assert len(seen) == lm.ROUNDS and sum(seen) == 60
