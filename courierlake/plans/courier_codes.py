@@ -29,11 +29,12 @@ def known_codes(*feeds_rows: DataFrame) -> DataFrame:
 
 
 def join_spread(rows: DataFrame, key: str, found: DataFrame, found_key: str) -> DataFrame:
-    """Left join that deals rows without a key over all tasks instead of sending them to a single one."""
-    spread = F.when(F.col(key).isNull(), F.xxhash64("message_id")).otherwise(F.lit(0))
-    keyed = found.withColumn("_found_spread", F.lit(0).cast("long"))
-    match = (F.col(key) == F.col(found_key)) & (F.col("_spread") == F.col("_found_spread"))
-    return rows.withColumn("_spread", spread).join(keyed, match, "left").drop("_spread", "_found_spread")
+    """Left join that deals rows without a key over all tasks instead of sending them to a single one.
+
+    They get a text of their own as the key. It starts with a space, which no code or number does, so it finds nothing.
+    """
+    own = F.coalesce(F.col(key).cast("string"), F.concat(F.lit(" "), "message_id"))
+    return rows.join(found, own == F.col(found_key).cast("string"), "left")
 
 
 def with_right_codes(messages: DataFrame, known: DataFrame) -> DataFrame:
