@@ -152,6 +152,28 @@ def test_dwell_stops_match(spark, odd_root, odd_tracks):
     assert got == want
 
 
+def test_dwell_scan_takes_short_segments_quickly():
+    """Many short stretches of a track cost no more than their pings, and a run may go on in the next batch."""
+    import time
+
+    import pyarrow as pa
+
+    n = 100_000
+    # Two pings at each place, six minutes apart; places lie over a kilometre apart.
+    rows = {
+        "courier_id": ["c"] * n,
+        "segment_day": pa.array([0] * n, pa.date32()),
+        "event_time": pa.array([i * 360_000_000 for i in range(n)], pa.timestamp("us", "UTC")),
+        "lat": [44.0 + i // 2 % 50 / 50 for i in range(n)],
+        "lon": [20.0] * n,
+    }
+    batches = pa.table(rows).to_batches(max_chunksize=9_999)
+    begin = time.process_time()
+    stops = pa.Table.from_batches(gps_reports._greedy_stops(0.05, 300.0)(iter(batches)))
+    assert time.process_time() - begin < 5
+    assert stops.num_rows == n // 2 and set(stops["pings"].to_pylist()) == {2}
+
+
 def test_invalid_transitions_match(spark, odd_root):
     landed = Landed(spark, odd_root)
     events = [r.asDict() for r in landed.curated_status().filter(F.col("ts").isNotNull() & (F.col("status") != "unknown")).collect()]
