@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -101,3 +102,21 @@ def test_every_training_document_trains_the_network(documents, monkeypatch):
     monkeypatch.setattr(lm, "averaged", lambda net, rows, rate: seen.append(rows.count()) or mean(net, rows, rate))
     lm.score_documents(documents([(i, f"word{i % 7} and more") for i in range(90)]), F.col("doc_id") % 3 != 0)
     assert len(seen) == lm.ROUNDS and sum(seen) == 60
+
+
+def test_training_a_word_costs_little_more_than_predicting_it():
+    """CPU time, measured in evaluations of one level of the softmax."""
+    rng = np.random.default_rng(8)
+    documents = [np.append(rng.integers(65, 1024, 1023), lm.END) for _ in range(256)]
+    rows, weights = rng.normal(0, 1, (8192, 32)).astype(np.float32), rng.normal(0, 0.1, (32, 32)).astype(np.float32)
+
+    def seconds(action):
+        times = []
+        for _ in range(4):
+            begin = time.thread_time()
+            action()
+            times.append(time.thread_time() - begin)
+        return min(times)
+
+    level = seconds(lambda: [np.exp(rows @ weights) for _ in range(32)])
+    assert seconds(lambda: lm.train(small_network(), documents)) < 28 * level
